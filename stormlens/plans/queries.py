@@ -9,7 +9,7 @@ model statistics whose size is fixed by the number of segments and features.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
-from stormlens.operators import align, complaints, frequency, profile, weather
+from stormlens.operators import align, complaints, frequency, profile, regression, risk, weather
 from stormlens.plans.tables import FeedTables
 
 COND = presets.CONDITION
@@ -174,3 +174,84 @@ def marginal_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def binned_temperature_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return frequency.binned_frequency(FeedTables(spark, folder).condition_frequency)
+
+
+# count models ----------------------------------------------------------------------------
+
+def segment_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    return FeedTables(spark, folder).training
+
+
+def segment_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    return FeedTables(spark, folder).linear.coefficient_table(spark)
+
+
+def segment_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return FeedTables(spark, folder).linear.summary_table(spark)
+
+
+def segment_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the 880-condition grid under each segment's quadratic count model."""
+    return FeedTables(spark, folder).grid_scores()
+
+
+def condition_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    fitted = t.linear.prediction()
+    return t.training.select("segment", *COND, "freq", fitted.alias("fitted")).withColumn(
+        "residual", F.col("freq") - F.col("fitted"))
+
+
+def ols_inference_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates, standard errors, t and p values of the overall count model."""
+    t = FeedTables(spark, folder)
+    fit = t.linear.fit_of("overall")
+    terms = t.linear.terms
+    p = len(terms)
+    n = fit.rows
+    est = fit.estimates
+    se = tv = pv = [None] * p
+    r2 = fit.r2
+    adj = f_stat = None
+    if fit.status == "ok" and n > p:
+        info = regression.linear_inference(t.training.where(F.col("segment") == "overall"),
+                                           presets.LINEAR_FEATURES)
+        # MLlib lists the intercept last.
+        se = [info["std_errors"][-1], *info["std_errors"][:-1]]
+        tv = [info["t_values"][-1], *info["t_values"][:-1]]
+        pv = [info["p_values"][-1], *info["p_values"][:-1]]
+        adj = 1 - (1 - r2) * (n - 1) / (n - p)
+        f_stat = (r2 / (p - 1)) / ((1 - r2) / (n - p)) if r2 < 1 else None
+    fin = regression.finite_or_none
+    rows = [(term, fin(e), fin(s), fin(tt), fin(pp), fin(r2) if n > p else None, fin(adj), fin(f_stat))
+            for term, e, s, tt, pp in zip(terms, est, se, tv, pv)]
+    schema = ("term string, estimate double, std_error double, t_value double, p_value double, "
+              "r2 double, adj_r2 double, f_stat double")
+    return spark.createDataFrame(rows, schema)
+
+
+# percentiles and the risk lookup -------------------------------------------------------
+
+def scenario_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return FeedTables(spark, folder).scenario_percentiles.select(
+        "segment", *COND, "score", "percentile")
+
+
+def risk_percentile_table(spark: SparkSession, folder: str) -> DataFrame:
+    return FeedTables(spark, folder).percentile_table
+
+
+def snapped_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return FeedTables(spark, folder).snapped
+
+
+def risk_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request with the percentile of its snapped weather in the four segments."""
+    t = FeedTables(spark, folder)
+    return risk.lookup_risk(t.snapped, t.percentile_table)
+
+
+def request_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    snapped = regression.with_squares(t.snapped)
+    return risk.score_requests(snapped, t.linear.prediction())

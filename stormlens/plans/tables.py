@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
 from stormlens.functions.timeparse import roll_over_midnight
-from stormlens.operators import align, complaints, frequency, weather
+from stormlens.operators import align, complaints, frequency, grid, regression, risk, weather
+from stormlens.session import materialise
 from stormlens.sources.feeds import FeedPaths, read_complaint_feed, read_risk_requests, read_weather_feed
 
 
@@ -81,3 +82,36 @@ class FeedTables:
     @cached_property
     def exposure(self) -> DataFrame:
         return frequency.condition_exposure(self.observations)
+
+    # models ----------------------------------------------------------------------------
+    @cached_property
+    def training(self) -> DataFrame:
+        """Per-segment training rows of the count model, materialised once: every fit,
+        score and residual below reads this small table instead of the feeds."""
+        df = regression.with_squares(self.segment_frequency).select(
+            "segment", *presets.CONDITION, "temp2", "humidity2", "freq")
+        return materialise(df)
+
+    @cached_property
+    def linear(self) -> regression.LeastSquares:
+        return regression.fit_least_squares(self.training, presets.LINEAR_FEATURES, "freq", ["segment"],
+                                            groups=presets.SEGMENTS)
+
+    def grid_scores(self, model=None) -> DataFrame:
+        model = model or self.linear
+        g = grid.scenario_grid(self.spark).withColumn(
+            "segment", F.explode(F.array(*[F.lit(s) for s in presets.SEGMENTS])))
+        g = regression.with_squares(g)
+        return g.select("segment", *presets.CONDITION, model.prediction().alias("prediction"))
+
+    @cached_property
+    def scenario_percentiles(self) -> DataFrame:
+        return risk.midrank_percentile(self.grid_scores(), ["segment"], "prediction")
+
+    @cached_property
+    def percentile_table(self) -> DataFrame:
+        return risk.percentile_table(self.scenario_percentiles)
+
+    @cached_property
+    def snapped(self) -> DataFrame:
+        return risk.snap_requests(self.requests)
