@@ -9,7 +9,8 @@ model statistics whose size is fixed by the number of segments and features.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
-from stormlens.operators import align, complaints, frequency, profile, regression, risk, weather
+from stormlens.operators import align, complaints, frequency, profile, regression, risk, sketches, splits, trees, weather
+from stormlens.session import materialise
 from stormlens.plans.tables import FeedTables
 
 COND = presets.CONDITION
@@ -255,3 +256,181 @@ def request_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
     snapped = regression.with_squares(t.snapped)
     return risk.score_requests(snapped, t.linear.prediction())
+
+
+# splits, holdouts and tree models -------------------------------------------------------
+
+SPLIT_KEY = ["slot_date", "slot_minute", "type", *COND]
+
+
+def keyed_random_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The six-offence incidents, each assigned to an 80/20 train/test side by a keyed hash."""
+    six = six_offence_incidents(spark, folder).select(*SPLIT_KEY)
+    return splits.keyed_split(six, SPLIT_KEY, 0.2)
+
+
+def offence_class_index(spark: SparkSession, folder: str) -> DataFrame:
+    split = keyed_random_split(spark, folder)
+    return trees.class_index(split.where(F.col("side") == "train")).select("type", "n", "class_index")
+
+
+class OffenceClassifierRun:
+    """Split, index, fit and score the offence classifier once for several outputs."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.split = materialise(keyed_random_split(spark, folder))
+        train = self.split.where(F.col("side") == "train")
+        self.index = materialise(trees.class_index(train))
+        self.model = trees.fit_offence_classifier(train, self.index)
+
+    def predictions(self) -> DataFrame:
+        return trees.classify(self.model, self.split, self.index)
+
+
+def offence_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out and training accuracy of the six-offence forest classifier."""
+    run = OffenceClassifierRun(spark, folder)
+    hit = F.coalesce(F.col("prediction") == F.col("class_index"), F.lit(False)).cast("double")
+    return (run.predictions().groupBy("side")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(hit).alias("accuracy")))
+
+
+def offence_classifier_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every held-out incident with its predicted class, predicted offence and probabilities."""
+    run = OffenceClassifierRun(spark, folder)
+    return (run.predictions().where(F.col("side") == "test")
+            .select(*SPLIT_KEY, "class_index", F.col("prediction").alias("predicted_index"),
+                    "predicted_type", "probabilities"))
+
+
+def _segment_sides(t: FeedTables) -> DataFrame:
+    return splits.keyed_split(t.training, COND, 0.3)
+
+
+def segment_linear_holdout_experiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Quadratic count model per segment fitted on 70% of conditions; R^2 on both sides."""
+    t = FeedTables(spark, folder)
+    sides = _segment_sides(t)
+    model = regression.fit_least_squares(sides.where(F.col("side") == "train"), presets.LINEAR_FEATURES,
+                                         "freq", ["segment"], groups=presets.SEGMENTS)
+    scored = sides.withColumn("prediction", model.prediction())
+    return regression.side_metrics(scored, ["segment", "side"]).select("segment", "side", "rows", "r2")
+
+
+def segment_forest_experiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression forest per segment fitted on 70% of conditions; R^2 on both sides."""
+    t = FeedTables(spark, folder)
+    sides = materialise(_segment_sides(t))
+
+    def fit(segment):
+        rows = sides.where(F.col("segment") == segment)
+        train = rows.where(F.col("side") == "train")
+        if train.limit(2).count() < 2:
+            return None
+        model = trees.fit_pipeline(train, presets.TREE_FEATURES, trees.forest_regressor())
+        return model.transform(rows).select("segment", "side", "freq", "prediction")
+
+    scored = [df for df in trees.fit_many([(s, lambda s=s: fit(s)) for s in presets.SEGMENTS]).values()
+              if df is not None]
+    union = scored[0]
+    for df in scored[1:]:
+        union = union.unionByName(df)
+    return regression.side_metrics(union, ["segment", "side"]).select("segment", "side", "rows", "r2")
+
+
+def tail_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall training rows in condition order; the last fifth is the holdout."""
+    t = FeedTables(spark, folder)
+    overall = t.training.where(F.col("segment") == "overall").select(*COND, "freq")
+    return splits.tail_holdout(overall, COND, 0.2)
+
+
+def _overall_holdout(t: FeedTables) -> DataFrame:
+    overall = t.training.where(F.col("segment") == "overall").drop("segment")
+    return materialise(splits.tail_holdout(overall, COND, 0.2))
+
+
+def regression_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall count model fitted on the train side; mse and R^2 per side."""
+    t = FeedTables(spark, folder)
+    split = _overall_holdout(t)
+    model = regression.fit_least_squares(split.where(F.col("side") == "train").withColumn("g", F.lit("overall")),
+                                         presets.LINEAR_FEATURES, "freq", ["g"])
+    scored = split.withColumn("g", F.lit("overall")).withColumn("prediction", model.prediction())
+    return regression.side_metrics(scored, ["side"]).select("side", "rows", "mse", "r2")
+
+
+def _holdout_models(t: FeedTables, specs):
+    """Fit each named model on the train side of the overall holdout; score both sides."""
+    split = _overall_holdout(t)
+    train = split.where(F.col("side") == "train")
+
+    def run(kind, param):
+        if kind == "linear":
+            m = regression.fit_least_squares(train.withColumn("g", F.lit(0)), presets.LINEAR_FEATURES, "freq", ["g"])
+            return split.withColumn("g", F.lit(0)).withColumn("prediction", m.prediction())
+        est = trees.tree_regressor(param) if kind == "tree" else trees.forest_regressor(max_depth=param)
+        return trees.fit_pipeline(train, presets.TREE_FEATURES, est).transform(split)
+
+    results = trees.fit_many([((name, kind, param), lambda k=kind, p=param: run(k, p)) for name, kind, param in specs])
+    parts = [df.select(F.lit(name).alias("model"), F.lit(kind).alias("kind"), F.lit(param).cast("int").alias("max_depth"),
+                       "side", "freq", "prediction")
+             for (name, kind, param), df in results.items()]
+    union = parts[0]
+    for df in parts[1:]:
+        union = union.unionByName(df)
+    return regression.side_metrics(union, ["model", "kind", "max_depth", "side"])
+
+
+def regression_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression trees of depth 9 and 3 on the overall condition counts: fit on the train
+    side of the tail holdout, mse and R^2 on both sides."""
+    t = FeedTables(spark, folder)
+    return _holdout_models(t, [("tree_depth_9", "tree", 9), ("tree_depth_3", "tree", 3)]).select(
+        "max_depth", "side", "rows", "mse", "r2")
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear, tree (depth 9) and forest (100 trees, depth 10) models on one holdout."""
+    t = FeedTables(spark, folder)
+    return _holdout_models(t, [("linear", "linear", None), ("tree", "tree", 9), ("forest", "forest", 10)]).select(
+        "model", "side", "rows", "mse", "r2")
+
+
+# sketches and one-variable curves ---------------------------------------------------------
+
+def approx_slot_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.slot_total_quartiles(FeedTables(spark, folder).slot_offence_counts)
+
+
+def approx_offence_days(spark: SparkSession, folder: str) -> DataFrame:
+    t = FeedTables(spark, folder)
+    return sketches.distinct_days(t.incidents, t.dictionary)
+
+
+def response_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """One-variable least-squares curves of incident totals: quadratic in temperature, in
+    ten-degree temperature bins and in humidity; a line for felony assault by temperature."""
+    t = FeedTables(spark, folder)
+    marg = frequency.marginal_frequency(t.type_counts, ["temp", "humidity"])
+    assault = t.dictionary.where(F.col("label") == presets.SEGMENT_LABELS["assault"]).select(F.col("code").alias("type"))
+    all_types = marg.where(F.col("type").isNull())
+    curves = (all_types.where(F.col("variable") == "temp").select(F.lit("temperature").alias("curve"), F.col("value").alias("x"), "freq")
+              .unionByName(frequency.binned_frequency(t.condition_frequency).select(
+                  F.lit("temperature_bins").alias("curve"), F.col("bin").alias("x"), "freq"))
+              .unionByName(all_types.where(F.col("variable") == "humidity").select(
+                  F.lit("humidity").alias("curve"), F.col("value").alias("x"), "freq")))
+    line = (marg.where(F.col("variable") == "temp").join(F.broadcast(assault), "type")
+            .select(F.lit("assault_temperature").alias("curve"), F.col("value").alias("x"), "freq"))
+    quad = materialise(curves.withColumn("x2", F.col("x") * F.col("x")))
+    names = ["temperature", "temperature_bins", "humidity"]
+    q = regression.fit_least_squares(quad, ["x", "x2"], "freq", ["curve"], groups=names)
+    lin = regression.fit_least_squares(line, ["x"], "freq", ["curve"], groups=["assault_temperature"])
+    rows = []
+    for model, degree in ((q, 2), (lin, 1)):
+        for (curve,), fit in model.fits.items():
+            est = fit.estimates + [None] * (3 - len(fit.estimates))
+            rows.append((curve, degree, int(fit.rows), est[0], est[1], est[2], fit.r2, fit.status))
+    schema = ("curve string, degree int, rows long, intercept double, slope double, slope2 double, "
+              "r2 double, status string")
+    return spark.createDataFrame(rows, schema)
