@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
 from stormlens.operators import align, complaints, frequency, profile, regression, risk, sketches, splits, trees, weather
-from stormlens.session import materialise
+from stormlens.plans.classifier import (
+    SPLIT_KEY, OffenceClassifierRun, classifier_accuracy, keyed_sides, six_offence_rows,
+)
+from stormlens.session import checkpoint_dir, materialise, scratch_folder
+from stormlens.plans import jobs
 from stormlens.plans.tables import FeedTables
+from stormlens.sources.feeds import FeedPaths
+from stormlens.sources.models import save_model
 
 COND = presets.CONDITION
 
@@ -34,22 +40,38 @@ def complaint_time_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_weather_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """One clean reading per hourly slot."""
+    """One clean reading per hourly slot, as written by the cleaning job when the session
+    has a shared checkpoint folder to write into."""
+    if checkpoint_dir(spark):
+        out = jobs.clean_weather_job(spark, FeedPaths(folder).weather, scratch_folder(spark, "clean-weather"))
+        return spark.read.parquet(out)
     return FeedTables(spark, folder).observations
 
 
 def clean_weather_strict_rollover(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings with numeric values only and late-evening slots rolled to the next day."""
+    if checkpoint_dir(spark):
+        out = jobs.clean_weather_job(spark, FeedPaths(folder).weather, scratch_folder(spark, "clean-weather"),
+                                     strict=True, rollover=True)
+        return spark.read.parquet(out)
     return FeedTables(spark, folder, strict=True, rollover=True).observations
 
 
+def _clean_complaints_written(spark: SparkSession, folder: str):
+    return jobs.clean_complaints_job(spark, FeedPaths(folder).complaints, scratch_folder(spark, "clean-complaints"))
+
+
 def offence_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of the offence labels, with the three pinned labels."""
+    if checkpoint_dir(spark):
+        return spark.read.parquet(_clean_complaints_written(spark, folder).dictionary).select("code", "label")
     return FeedTables(spark, folder).dictionary
 
 
 def clean_complaint_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Clean incidents: slot date, slot minute and offence code."""
+    if checkpoint_dir(spark):
+        return jobs.read_clean_incidents(spark, _clean_complaints_written(spark, folder).incidents)
     return FeedTables(spark, folder).incidents.select("slot_date", "slot_minute", "type")
 
 
@@ -108,7 +130,7 @@ def enriched_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def six_offence_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return FeedTables(spark, folder).enriched.where(F.col("label").isin(presets.CLASSIFIER_LABELS))
+    return six_offence_rows(FeedTables(spark, folder))
 
 
 def condition_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +214,11 @@ def segment_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of the 880-condition grid under each segment's quadratic count model."""
+    """Scores of the 880-condition grid under each segment's quadratic count model. With a
+    shared checkpoint folder the models are saved, reloaded and used for the stored scores."""
+    if checkpoint_dir(spark):
+        out = jobs.segment_models_job(spark, folder, scratch_folder(spark, "segment-models"))
+        return spark.read.parquet(out.scores)
     return FeedTables(spark, folder).grid_scores()
 
 
@@ -239,6 +265,12 @@ def scenario_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_percentile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per grid condition its percentile in each segment, written for lookups when the
+    session has a shared checkpoint folder."""
+    if checkpoint_dir(spark):
+        base = scratch_folder(spark, "percentiles")
+        scores = jobs.segment_models_job(spark, folder, base).scores
+        return spark.read.parquet(jobs.percentile_table_job(spark, scores, f"{base}/percentile_table"))
     return FeedTables(spark, folder).percentile_table
 
 
@@ -260,13 +292,9 @@ def request_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 # splits, holdouts and tree models -------------------------------------------------------
 
-SPLIT_KEY = ["slot_date", "slot_minute", "type", *COND]
-
-
 def keyed_random_split(spark: SparkSession, folder: str) -> DataFrame:
     """The six-offence incidents, each assigned to an 80/20 train/test side by a keyed hash."""
-    six = six_offence_incidents(spark, folder).select(*SPLIT_KEY)
-    return splits.keyed_split(six, SPLIT_KEY, 0.2)
+    return keyed_sides(FeedTables(spark, folder))
 
 
 def offence_class_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,25 +302,13 @@ def offence_class_index(spark: SparkSession, folder: str) -> DataFrame:
     return trees.class_index(split.where(F.col("side") == "train")).select("type", "n", "class_index")
 
 
-class OffenceClassifierRun:
-    """Split, index, fit and score the offence classifier once for several outputs."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.split = materialise(keyed_random_split(spark, folder))
-        train = self.split.where(F.col("side") == "train")
-        self.index = materialise(trees.class_index(train))
-        self.model = trees.fit_offence_classifier(train, self.index)
-
-    def predictions(self) -> DataFrame:
-        return trees.classify(self.model, self.split, self.index)
-
-
 def offence_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out and training accuracy of the six-offence forest classifier."""
+    """Held-out and training accuracy of the six-offence forest classifier; the fitted
+    pipeline is saved below the shared checkpoint folder when one is configured."""
     run = OffenceClassifierRun(spark, folder)
-    hit = F.coalesce(F.col("prediction") == F.col("class_index"), F.lit(False)).cast("double")
-    return (run.predictions().groupBy("side")
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg(hit).alias("accuracy")))
+    if checkpoint_dir(spark):
+        save_model(run.model, scratch_folder(spark, "offence-classifier"))
+    return classifier_accuracy(run)
 
 
 def offence_classifier_predictions(spark: SparkSession, folder: str) -> DataFrame:
