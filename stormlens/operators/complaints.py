@@ -6,10 +6,11 @@ column (map-side combined to the vocabulary) and joined back as a size-checked b
 
 import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stormlens import presets
-from stormlens.functions.timeparse import complaint_date, complaint_time_parts, slot_minute
+from stormlens.functions.timeparse import complaint_date, complaint_time, slot_minute, well_formed_complaint_time
 from stormlens.operators.joins import bounded_broadcast
 from stormlens.sources.feeds import drop_complaint_headers
 
@@ -24,14 +25,23 @@ def eligible_rows(raw: DataFrame) -> DataFrame:
     return drop_complaint_headers(raw).where(has_label())
 
 
-def with_incident_slot(df: DataFrame, date_col="cmplnt_fr_dt", time_col="cmplnt_fr_tm") -> DataFrame:
-    """Add date_ok, time_ok, slot_date and slot_minute (null unless both are valid)."""
-    date = complaint_date(date_col)
-    t = complaint_time_parts(time_col)
-    both = date.isNotNull() & t["ok"]
+def with_incident_slot(df: DataFrame, date_col="cmplnt_fr_dt", time_col="cmplnt_fr_tm",
+                       well_formed=False, only_valid=False) -> DataFrame:
+    """Add date_ok, time_ok, slot_date and slot_minute (null unless both are valid).
+
+    ``well_formed`` says the rows already passed ``well_formed_complaint_time``.
+    ``only_valid`` keeps only rows whose date and time are both valid. The filter is
+    written on the two flags: Spark evaluates filter conditions without sharing common
+    subexpressions, so a filter on the derived slot would parse the strings many times.
+    """
+    date = complaint_date(date_col, well_formed)
+    t = complaint_time(time_col, well_formed)
+    df = df.withColumns({"date_ok": date.isNotNull(), "time_ok": t["ok"]})
+    if only_valid:
+        return df.where(F.col("date_ok") & F.col("time_ok")).withColumns({
+            "slot_date": date, "slot_minute": slot_minute(t["hour"], t["minute"], presets.SLOT_MINUTES)})
+    both = F.col("date_ok") & F.col("time_ok")
     return df.withColumns({
-        "date_ok": date.isNotNull(),
-        "time_ok": t["ok"],
         "slot_date": F.when(both, date),
         "slot_minute": F.when(both, slot_minute(t["hour"], t["minute"], presets.SLOT_MINUTES)),
     })
@@ -72,7 +82,8 @@ def offence_dictionary(raw: DataFrame, pins=presets.DICTIONARY_PINS,
     the distinct labels only, a vocabulary that does not grow with the feed.
     """
     labels = eligible_rows(raw).select(F.col("ofns_desc").alias("label")).distinct()
-    numbered = labels.withColumn("code", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
+    numbered = labels.withColumn("code", (F.row_number().over(Window.orderBy("label")) - 1).cast("int")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)  # probed below, then joined to every incident
     probe = numbered.agg(F.count(F.lit(1)).alias("n"),
                          *[F.max(F.when(F.col("label") == lab, F.col("code"))).alias(f"p{i}")
                            for i, (lab, _) in enumerate(pins)]).first()
@@ -99,12 +110,18 @@ def encode_labels(df: DataFrame, dictionary: DataFrame, label_col="ofns_desc",
             .withColumn("type", F.coalesce(F.col("code"), F.lit(-1)).cast("int")).drop("code"))
 
 
-def clean_incidents(raw: DataFrame, dictionary: DataFrame, keep_label=False) -> DataFrame:
+def clean_incidents(raw: DataFrame, dictionary: DataFrame, keep_label=False, years=None) -> DataFrame:
     """One clean incident per eligible line with a valid start date and time.
 
-    Repeated lines and repeated complaint numbers are separate incidents. No year filter.
+    Repeated lines and repeated complaint numbers are separate incidents. ``years`` is an
+    optional inclusive (first, last) range of slot years; by default no year filter.
     """
-    rows = with_incident_slot(eligible_rows(raw)).where(F.col("slot_date").isNotNull())
+    shaped = eligible_rows(raw).where(well_formed_complaint_time())
+    if years:
+        # The year is the last field of a well-formed date: a cheap test on the raw text.
+        year = F.substring_index(F.col("cmplnt_fr_dt"), "/", -1).try_cast("int")
+        shaped = shaped.where(year.between(*years))
+    rows = with_incident_slot(shaped, well_formed=True, only_valid=True)
     enc = encode_labels(rows.select("slot_date", "slot_minute", "ofns_desc"), dictionary)
     cols = ["slot_date", "slot_minute", "type"]
     if keep_label:

@@ -1,5 +1,6 @@
 """Join helpers that keep broadcasts behind a proven size bound."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from stormlens import presets
@@ -8,9 +9,11 @@ from stormlens import presets
 def bounded_broadcast(df: DataFrame, limit: int = presets.BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``limit`` rows.
 
-    The check counts at most ``limit + 1`` rows. Beyond the bound the table is returned
-    unmarked and Spark plans a shuffle join (which adaptive execution may still turn into a
-    broadcast once the real size is known).
+    The table is persisted (memory, spilling to disk) so that the size check and the join
+    read one computation of it; the check counts at most ``limit + 1`` rows. Beyond the
+    bound the table is returned unmarked and Spark plans a shuffle join (which adaptive
+    execution may still turn into a broadcast once the real size is known).
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(limit + 1).count()
+    return F.broadcast(kept) if n <= limit else kept

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from stormlens import presets
 from stormlens.functions.numbers import bucket
-from stormlens.functions.timeparse import complaint_date, complaint_time_parts, reading_time_parts
+from stormlens.functions.timeparse import complaint_date, complaint_time, reading_time
 from stormlens.operators.complaints import has_label
 from stormlens.operators.weather import flagged_reading
 from stormlens.sources.feeds import is_complaint_header, is_weather_header
@@ -111,7 +111,7 @@ def feed_quality_report(raw_weather: DataFrame, raw_complaints: DataFrame) -> Da
         F.count_if(wh).alias("header"),
         F.count_if(t.isNull() | (t == "") | t.contains(presets.TEMP_MARKER)).alias("temp_flag"),
         F.count_if(h.isNull() | (h == "") | h.contains(presets.HUMIDITY_MARKER)).alias("humidity_flag"),
-        F.count_if(~wh & reading_time_parts("obs_time")["date"].isNull()).alias("bad_time"))
+        F.count_if(~wh & ~reading_time("obs_time")["ok"]).alias("bad_time"))
     ch = is_complaint_header(raw_complaints)
     later = ["ofns_desc", "pd_desc", "crm_atpt_cptd_cd", "law_cat_cd", "boro_nm", "addr_pct_cd",
              "prem_typ_desc", "latitude", "longitude"]
@@ -123,7 +123,7 @@ def feed_quality_report(raw_weather: DataFrame, raw_complaints: DataFrame) -> Da
         F.count_if(short).alias("short"),
         F.count_if(~ch & ~has_label()).alias("no_label"),
         F.count_if(~ch & complaint_date("cmplnt_fr_dt").isNull()).alias("bad_date"),
-        F.count_if(~ch & ~complaint_time_parts("cmplnt_fr_tm")["ok"]).alias("bad_time"))
+        F.count_if(~ch & ~complaint_time("cmplnt_fr_tm")["ok"]).alias("bad_time"))
     names = ("defect", "bucket", "n")
     w = _unpivot(weather, [(d, None, d) for d in ["header", "temp_flag", "humidity_flag", "bad_time"]], names)
     c = _unpivot(complaints, [(d, None, d) for d in ["header", "short", "no_label", "bad_date", "bad_time"]], names)

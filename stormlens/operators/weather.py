@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from stormlens import presets
 from stormlens.functions.codes import weather_flag
 from stormlens.functions.numbers import integer_text, is_integer_text
-from stormlens.functions.timeparse import reading_time_parts, roll_over_midnight, slot_minute
+from stormlens.functions.timeparse import READING_TIME, matches, reading_time, roll_over_midnight, slot_minute
 from stormlens.sources.feeds import drop_weather_headers
 
 _TIE_BREAK = ["report_type", "dry_bulb_temp", "relative_humidity", "present_weather"]
@@ -24,13 +24,16 @@ def flagged_reading(temp_col="dry_bulb_temp", humidity_col="relative_humidity"):
     return bad_t | bad_h
 
 
-def with_reading_slots(df: DataFrame, time_col="obs_time", rollover=False) -> DataFrame:
+def with_reading_slots(df: DataFrame, time_col="obs_time", rollover=False, checked=False) -> DataFrame:
     """Add slot_date, slot_minute and the orderable reading time ``obs_ts``."""
-    parts = reading_time_parts(time_col)
-    date, minute = parts["date"], slot_minute(parts["hour"], parts["minute"], presets.SLOT_MINUTES)
+    t = reading_time(time_col, checked)
+    df = df.withColumns({"slot_date": t["date"],
+                         "slot_minute": slot_minute(t["hour"], t["minute"], presets.SLOT_MINUTES),
+                         "obs_ts": t["ts"]})
     if rollover:
-        date, minute = roll_over_midnight(date, minute)
-    return df.withColumns({"slot_date": date, "slot_minute": minute, "obs_ts": parts["ts"]})
+        date, minute = roll_over_midnight("slot_date", "slot_minute")
+        df = df.withColumns({"slot_date": date, "slot_minute": minute})
+    return df
 
 
 def with_condition(df: DataFrame, present_weather="present_weather") -> DataFrame:
@@ -73,7 +76,8 @@ def usable_readings(raw: DataFrame, strict=False, rollover=False) -> DataFrame:
     df = drop_weather_headers(raw).where(~flagged_reading())
     if strict:
         df = df.where(is_integer_text("dry_bulb_temp") & is_integer_text("relative_humidity"))
-    df = with_reading_slots(df, rollover=rollover).where(F.col("slot_date").isNotNull())
+    df = df.where(matches("obs_time", READING_TIME))
+    df = with_reading_slots(df, rollover=rollover, checked=True).where(F.col("slot_date").isNotNull())
     return with_condition(df).select("slot_date", "slot_minute", "obs_ts", *_TIE_BREAK, *presets.CONDITION)
 
 

@@ -55,8 +55,10 @@ class FeedTables:
 
     @cached_property
     def model_incidents(self) -> DataFrame:
-        """Clean incidents within the modelling years."""
-        return complaints.filter_years(self.incidents, *self.years)
+        """Clean incidents within the modelling years (after any rollover)."""
+        if self.rollover:
+            return complaints.filter_years(self.incidents, *self.years)
+        return complaints.clean_incidents(self.raw_complaints, self.dictionary, keep_label=True, years=self.years)
 
     # aligned tables --------------------------------------------------------------------
     @cached_property
