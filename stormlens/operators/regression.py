@@ -38,11 +38,12 @@ class GroupFit:
     means: list = None
     cov: np.ndarray = None
     var_label: float = None
+    n_features: int = 0
 
     @property
     def estimates(self) -> list:
         if self.status != "ok":
-            return [None] * (1 + len(self.means or []))
+            return [None] * (1 + self.n_features)
         return [self.intercept, *self.slopes]
 
 
@@ -101,7 +102,8 @@ class LeastSquares:
             values = [est.get(t) for t in ["intercept", *features]]
             ok = all(v is not None for v in values)
             model.fits[key] = GroupFit(key, 0, 0.0, "ok" if ok else "degenerate",
-                                       values[0] if ok else None, values[1:] if ok else None)
+                                       values[0] if ok else None, values[1:] if ok else None,
+                                       n_features=len(features))
         return model
 
 
@@ -152,13 +154,13 @@ def fit_least_squares(df: DataFrame, features, label="freq", by=("segment",), gr
         key = tuple(row[c] for c in by)
         solved = _solve(row, k, need)
         if solved is None:
-            model.fits[key] = GroupFit(key, row["n"], row["sy"] or 0.0, "degenerate")
+            model.fits[key] = GroupFit(key, row["n"], row["sy"] or 0.0, "degenerate", n_features=k)
         else:
             b0, slopes, r2, means, cov, vy = solved
-            model.fits[key] = GroupFit(key, row["n"], row["sy"], "ok", b0, slopes, r2, means, cov, vy)
+            model.fits[key] = GroupFit(key, row["n"], row["sy"], "ok", b0, slopes, r2, means, cov, vy, n_features=k)
     for key in groups or []:
         key = key if isinstance(key, tuple) else (key,)
-        model.fits.setdefault(key, GroupFit(key, 0, 0.0, "degenerate"))
+        model.fits.setdefault(key, GroupFit(key, 0, 0.0, "degenerate", n_features=k))
     if groups:
         order = {(g if isinstance(g, tuple) else (g,)): i for i, g in enumerate(groups)}
         model.fits = dict(sorted(model.fits.items(), key=lambda kv: order.get(kv[0], len(order))))
