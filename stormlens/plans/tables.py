@@ -48,17 +48,27 @@ class FeedTables:
     def incidents(self) -> DataFrame:
         """Clean incidents with their label, all years."""
         df = complaints.clean_incidents(self.raw_complaints, self.dictionary, keep_label=True)
-        if self.rollover:
-            d, m = roll_over_midnight(F.col("slot_date"), F.col("slot_minute"))
-            df = df.withColumns({"slot_date": d, "slot_minute": m})
-        return df
+        return self._rolled(df) if self.rollover else df
+
+    @staticmethod
+    def _rolled(df: DataFrame) -> DataFrame:
+        d, m = roll_over_midnight(F.col("slot_date"), F.col("slot_minute"))
+        return df.withColumns({"slot_date": d, "slot_minute": m})
+
+    @cached_property
+    def _year_incidents(self) -> DataFrame:
+        """Clean incidents whose date year is in the modelling range, before any rollover;
+        with rollover the year before is kept too, since its last half hour may roll in."""
+        lo, hi = self.years
+        return complaints.clean_incidents(self.raw_complaints, self.dictionary, keep_label=True,
+                                          years=(lo - 1 if self.rollover else lo, hi))
 
     @cached_property
     def model_incidents(self) -> DataFrame:
         """Clean incidents within the modelling years (after any rollover)."""
         if self.rollover:
-            return complaints.filter_years(self.incidents, *self.years)
-        return complaints.clean_incidents(self.raw_complaints, self.dictionary, keep_label=True, years=self.years)
+            return complaints.filter_years(self._rolled(self._year_incidents), *self.years)
+        return self._year_incidents
 
     # aligned tables --------------------------------------------------------------------
     @cached_property
@@ -67,7 +77,17 @@ class FeedTables:
 
     @cached_property
     def slot_offence_counts(self) -> DataFrame:
-        return align.slot_offence_counts(self.model_incidents.select(*align.SLOT, "type"), self.observations)
+        """Incidents per slot and offence code with the slot's condition. With rollover the
+        slots are moved after counting, on the per-slot aggregate rather than on every row."""
+        if not self.rollover:
+            return align.slot_offence_counts(self.model_incidents.select(*align.SLOT, "type"), self.observations)
+        # Materialised so the year test on the moved slot runs on this bounded aggregate:
+        # a filter on grouping keys would otherwise be pushed below the aggregation.
+        counts = materialise(align.slot_type_counts(self._year_incidents.select(*align.SLOT, "type")))
+        rolled = complaints.filter_years(self._rolled(counts), *self.years)
+        merged = rolled.groupBy(*align.SLOT, "type").agg(F.sum("n").alias("n"))
+        return align.attach_conditions(merged, self.observations).select(
+            *align.SLOT, "type", *presets.CONDITION, "n")
 
     @cached_property
     def type_counts(self) -> DataFrame:
