@@ -10,7 +10,6 @@ from stormlens import presets
 from stormlens.functions.numbers import bucket
 from stormlens.functions.timeparse import complaint_date, complaint_time, reading_time
 from stormlens.operators.complaints import has_label
-from stormlens.operators.weather import flagged_reading
 from stormlens.sources.feeds import is_complaint_header, is_weather_header
 
 TEMP_BUCKETS = list(range(0, 101, 10))

@@ -16,7 +16,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from stormlens import presets
 
 RANK_TOLERANCE = 1e-9
 
@@ -179,11 +178,16 @@ def side_metrics(scored: DataFrame, by, label="freq", prediction="prediction") -
 
 def linear_inference(training: DataFrame, features, label="freq") -> dict:
     """Classical OLS inference from MLlib's normal-equation solver: standard errors, t and p
-    values, in the order of ``features`` followed by the intercept."""
+    values, in the order of ``features`` followed by the intercept. None when the solver
+    could not produce them (a singular design)."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(
         training.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double").alias("label")))
     model = LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True).fit(assembled)
     s = model.summary
+    try:
+        s.coefficientStandardErrors
+    except Exception:  # MLlib fell back to an iterative solver: no standard errors to report
+        return None
     return {"coefficients": list(model.coefficients), "intercept": model.intercept,
             "std_errors": list(s.coefficientStandardErrors), "t_values": list(s.tValues),
             "p_values": list(s.pValues), "r2": s.r2, "r2adj": s.r2adj, "n": s.numInstances}

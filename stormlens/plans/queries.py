@@ -243,10 +243,11 @@ def ols_inference_summary(spark: SparkSession, folder: str) -> DataFrame:
     if fit.status == "ok" and n > p:
         info = regression.linear_inference(t.training.where(F.col("segment") == "overall"),
                                            presets.LINEAR_FEATURES)
-        # MLlib lists the intercept last.
-        se = [info["std_errors"][-1], *info["std_errors"][:-1]]
-        tv = [info["t_values"][-1], *info["t_values"][:-1]]
-        pv = [info["p_values"][-1], *info["p_values"][:-1]]
+        if info is not None:
+            # MLlib lists the intercept last.
+            se = [info["std_errors"][-1], *info["std_errors"][:-1]]
+            tv = [info["t_values"][-1], *info["t_values"][:-1]]
+            pv = [info["p_values"][-1], *info["p_values"][:-1]]
         adj = 1 - (1 - r2) * (n - 1) / (n - p)
         f_stat = (r2 / (p - 1)) / ((1 - r2) / (n - p)) if r2 < 1 else None
     fin = regression.finite_or_none

@@ -6,7 +6,6 @@ All rows below are made up for the tests.
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from stormlens import schemas
 from stormlens.operators import align, complaints, weather
