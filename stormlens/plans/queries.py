@@ -87,38 +87,46 @@ def encode_with_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 # profiles ------------------------------------------------------------------------------
 
 def value_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct clean temperature with its bucket under the truncate, floor and half-even rules."""
     return profile.value_buckets(FeedTables(spark, folder).observations)
 
 
 def weather_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean temperature (0..100) and humidity (10..100) histograms in tens, empty buckets shown."""
     return profile.weather_histograms(FeedTables(spark, folder).observations)
 
 
 def weather_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean observations in all, and those with rain, with snow and with fog."""
     return profile.weather_flag_counts(FeedTables(spark, folder).observations)
 
 
 def offence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dictionary code with its label and its clean incident count, zeros included."""
     t = FeedTables(spark, folder)
     return profile.offence_counts(t.dictionary, t.incidents)
 
 
 def cleaning_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows and clean rows of the weather and complaint feeds."""
     t = FeedTables(spark, folder)
     return profile.cleaning_row_counts(t.raw_weather, t.observations, t.raw_complaints, t.incidents)
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw rows have each kind of defect, per feed."""
     t = FeedTables(spark, folder)
     return profile.feed_quality_report(t.raw_weather, t.raw_complaints)
 
 
 def profile_weather_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and clean row counts, histograms and flag counts of the weather feed, in long form."""
     t = FeedTables(spark, folder)
     return profile.profile_weather(t.raw_weather, t.observations)
 
 
 def profile_complaint_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean incidents per dictionary code plus the raw and clean row counts."""
     t = FeedTables(spark, folder)
     return profile.profile_complaints(t.raw_complaints, t.dictionary, t.incidents)
 
@@ -126,30 +134,37 @@ def profile_complaint_feed(spark: SparkSession, folder: str) -> DataFrame:
 # alignment and counts ------------------------------------------------------------------
 
 def enriched_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean incidents of the modelling years with the weather condition of their slot."""
     return FeedTables(spark, folder).enriched
 
 
 def six_offence_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched incidents of the six offences the classifier separates."""
     return six_offence_rows(FeedTables(spark, folder))
 
 
 def condition_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per exact weather condition."""
     return FeedTables(spark, folder).condition_frequency
 
 
 def rollover_condition_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per condition with strict readings and slots rolled past midnight."""
     return FeedTables(spark, folder, strict=True, rollover=True).condition_frequency
 
 
 def segment_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per weather condition for the overall, burglary, assault and rape segments."""
     return FeedTables(spark, folder).segment_frequency
 
 
 def offence_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per offence code and weather condition."""
     return FeedTables(spark, folder).type_counts.select("type", *COND, F.col("n").cast("long"))
 
 
 def slot_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per matched slot and offence code, with the slot's condition."""
     s = FeedTables(spark, folder).slot_offence_counts
     return s.select(F.year("slot_date").alias("year"), F.month("slot_date").alias("month"),
                     F.dayofmonth("slot_date").alias("day"), "slot_minute", "type", *COND,
@@ -157,15 +172,18 @@ def slot_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the share of clean incidents that found a usable reading for their slot."""
     t = FeedTables(spark, folder)
     return align.join_coverage(t.model_incidents, t.observations)
 
 
 def condition_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations per weather condition and their share of all complete observations."""
     return FeedTables(spark, folder).exposure
 
 
 def exposure_rarity_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed conditions from rarest to most common."""
     return frequency.exposure_rarity_ranking(FeedTables(spark, folder).exposure)
 
 
@@ -177,39 +195,47 @@ def exposure_adjusted_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_exposure_adjusted_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposure-adjusted incident counts ranked within each segment."""
     t = FeedTables(spark, folder)
     return frequency.exposure_adjusted(t.segment_frequency, t.exposure, by=["segment"]).select(
         "segment", *COND, "freq", "share", "adjusted", "rank")
 
 
 def condition_hourly_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per observed hour of each condition, per segment."""
     t = FeedTables(spark, folder)
     return frequency.condition_hourly_rate(t.segment_frequency, t.exposure)
 
 
 def condition_top_offences(spark: SparkSession, folder: str) -> DataFrame:
+    """Offence codes ordered by incident count within each weather condition."""
     return frequency.top_offences(FeedTables(spark, folder).type_counts)
 
 
 def marginal_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident totals by each single weather variable, for all offences and per offence code."""
     return frequency.marginal_frequency(FeedTables(spark, folder).type_counts)
 
 
 def binned_temperature_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident totals in ten-degree temperature bins (floor rule)."""
     return frequency.binned_frequency(FeedTables(spark, folder).condition_frequency)
 
 
 # count models ----------------------------------------------------------------------------
 
 def segment_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of the per-segment count model: condition, squares and frequency."""
     return FeedTables(spark, folder).training
 
 
 def segment_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Intercept and seven slopes of each segment's quadratic count model."""
     return FeedTables(spark, folder).linear.coefficient_table(spark)
 
 
 def segment_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows, incidents, training R^2 and status of each segment's count model."""
     return FeedTables(spark, folder).linear.summary_table(spark)
 
 
@@ -223,6 +249,7 @@ def segment_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def condition_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted values and residuals of each segment model on its own training rows."""
     t = FeedTables(spark, folder)
     fitted = t.linear.prediction()
     return t.training.select("segment", *COND, "freq", fitted.alias("fitted")).withColumn(
@@ -261,6 +288,7 @@ def ols_inference_summary(spark: SparkSession, folder: str) -> DataFrame:
 # percentiles and the risk lookup -------------------------------------------------------
 
 def scenario_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each grid scenario's mid-rank percentile among the scores of its segment."""
     return FeedTables(spark, folder).scenario_percentiles.select(
         "segment", *COND, "score", "percentile")
 
@@ -276,6 +304,7 @@ def risk_percentile_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapped_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk requests snapped onto the scenario grid, marked valid or not."""
     return FeedTables(spark, folder).snapped
 
 
@@ -286,6 +315,7 @@ def risk_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid request's snapped condition scored by all four segment models."""
     t = FeedTables(spark, folder)
     snapped = regression.with_squares(t.snapped)
     return risk.score_requests(snapped, t.linear.prediction())
@@ -299,6 +329,7 @@ def keyed_random_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offence_class_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier offences indexed by training frequency, most frequent first."""
     split = keyed_random_split(spark, folder)
     return trees.class_index(split.where(F.col("side") == "train")).select("type", "n", "class_index")
 
@@ -417,10 +448,12 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # sketches and one-variable curves ---------------------------------------------------------
 
 def approx_slot_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of incidents per matched hour, per weather condition."""
     return sketches.slot_total_quartiles(FeedTables(spark, folder).slot_offence_counts)
 
 
 def approx_offence_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offence label its incidents and an approximate count of distinct days."""
     t = FeedTables(spark, folder)
     return sketches.distinct_days(t.incidents, t.dictionary)
 
@@ -429,17 +462,19 @@ def response_curves(spark: SparkSession, folder: str) -> DataFrame:
     """One-variable least-squares curves of incident totals: quadratic in temperature, in
     ten-degree temperature bins and in humidity; a line for felony assault by temperature."""
     t = FeedTables(spark, folder)
-    marg = frequency.marginal_frequency(t.type_counts, ["temp", "humidity"])
+    # Every curve derives from the (type, condition) counts: computed once, bounded in size.
+    type_counts = materialise(t.type_counts)
+    marg = frequency.marginal_frequency(type_counts, ["temp", "humidity"])
     assault = t.dictionary.where(F.col("label") == presets.SEGMENT_LABELS["assault"]).select(F.col("code").alias("type"))
     all_types = marg.where(F.col("type").isNull())
     curves = (all_types.where(F.col("variable") == "temp").select(F.lit("temperature").alias("curve"), F.col("value").alias("x"), "freq")
-              .unionByName(frequency.binned_frequency(t.condition_frequency).select(
+              .unionByName(frequency.binned_frequency(frequency.condition_frequency(type_counts)).select(
                   F.lit("temperature_bins").alias("curve"), F.col("bin").alias("x"), "freq"))
               .unionByName(all_types.where(F.col("variable") == "humidity").select(
                   F.lit("humidity").alias("curve"), F.col("value").alias("x"), "freq")))
     line = (marg.where(F.col("variable") == "temp").join(F.broadcast(assault), "type")
             .select(F.lit("assault_temperature").alias("curve"), F.col("value").alias("x"), "freq"))
-    quad = materialise(curves.withColumn("x2", F.col("x") * F.col("x")))
+    quad = curves.withColumn("x2", F.col("x") * F.col("x"))
     names = ["temperature", "temperature_bins", "humidity"]
     q = regression.fit_least_squares(quad, ["x", "x2"], "freq", ["curve"], groups=names)
     lin = regression.fit_least_squares(line, ["x"], "freq", ["curve"], groups=["assault_temperature"])
