@@ -34,13 +34,17 @@ def condition_frequency(type_counts: DataFrame) -> DataFrame:
 
 def segment_frequency(type_counts: DataFrame, dictionary: DataFrame,
                       segments=presets.SEGMENT_LABELS) -> DataFrame:
-    """Incidents per (segment, condition): 'overall' plus one segment per exact label."""
+    """Incidents per (segment, condition): 'overall' plus one segment per exact label.
+
+    One pass: each (type, condition) count is tagged with 'overall' and its named segment
+    (if any), exploded, and summed; the dictionary lookup is a broadcast of the vocabulary.
+    """
     seg_types = (dictionary.select(F.col("code").alias("type"), segment_of_label("label", segments).alias("segment"))
                  .where(F.col("segment").isNotNull()))
-    named = (type_counts.join(F.broadcast(seg_types), "type")  # one row per named label
-             .groupBy("segment", *COND).agg(F.sum("n").cast("long").alias("freq")))
-    overall = condition_frequency(type_counts).select(F.lit("overall").alias("segment"), *COND, "freq")
-    return overall.unionByName(named)
+    tagged = type_counts.join(F.broadcast(seg_types), "type", "left")
+    names = F.filter(F.array(F.lit("overall"), F.col("segment")), lambda x: x.isNotNull())
+    return (tagged.select(F.explode(names).alias("segment"), *COND, "n")
+            .groupBy("segment", *COND).agg(F.sum("n").cast("long").alias("freq")))
 
 
 def condition_exposure(observations: DataFrame) -> DataFrame:

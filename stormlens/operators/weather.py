@@ -84,7 +84,7 @@ def usable_readings(raw: DataFrame, strict=False, rollover=False) -> DataFrame:
 def clean_observations(raw: DataFrame, strict=False, rollover=False) -> DataFrame:
     """One clean observation per hourly slot.
 
-    Default rules keep the reference semantics: a reading such as '*' can win its slot and
+    By default a reading such as '*' passes the marker rule, can win its slot and
     then has a null temperature, and 23:30-23:59 is slot 1440 of the same day.
     ``strict`` requires numeric readings before the choice; ``rollover`` moves slot 1440
     to minute 0 of the next day.
