@@ -129,6 +129,18 @@ def clean_incidents(raw: DataFrame, dictionary: DataFrame, keep_label=False, yea
     return enc.select(*cols)
 
 
+def drop_malformed_incidents(raw: DataFrame) -> DataFrame:
+    """Eligible lines (no header, a label) whose start date and time are valid, with their
+    slot_date and slot_minute."""
+    shaped = eligible_rows(raw).where(well_formed_complaint_time())
+    return with_incident_slot(shaped, well_formed=True, only_valid=True)
+
+
+def filter_categories(df: DataFrame, values, col: str = "label") -> DataFrame:
+    """Keep rows whose category (a label or a code) is one of ``values``."""
+    return df.where(F.col(col).isin(list(values)))
+
+
 def filter_years(df: DataFrame, lo=presets.YEAR_RANGE[0], hi=presets.YEAR_RANGE[1],
                  date_col="slot_date") -> DataFrame:
     """Keep rows whose date lies in the inclusive year range (a range on the date,

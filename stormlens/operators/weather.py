@@ -24,6 +24,15 @@ def flagged_reading(temp_col="dry_bulb_temp", humidity_col="relative_humidity"):
     return bad_t | bad_h
 
 
+def drop_flagged_readings(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Drop readings that carry a marker; ``strict`` also requires integer temperature and
+    humidity, so a reading like '*' or '55s' can never represent its slot."""
+    kept = df.where(~flagged_reading())
+    if strict:
+        kept = kept.where(is_integer_text("dry_bulb_temp") & is_integer_text("relative_humidity"))
+    return kept
+
+
 def with_reading_slots(df: DataFrame, time_col="obs_time", rollover=False, checked=False) -> DataFrame:
     """Add slot_date, slot_minute and the orderable reading time ``obs_ts``."""
     t = reading_time(time_col, checked)
@@ -73,10 +82,7 @@ def one_per_slot(readings: DataFrame, keys=("slot_date", "slot_minute")) -> Data
 def usable_readings(raw: DataFrame, strict=False, rollover=False) -> DataFrame:
     """Readings that may represent their slot: no header, no marker, a valid time.
     ``strict`` also requires integer temperature and humidity."""
-    df = drop_weather_headers(raw).where(~flagged_reading())
-    if strict:
-        df = df.where(is_integer_text("dry_bulb_temp") & is_integer_text("relative_humidity"))
-    df = df.where(matches("obs_time", READING_TIME))
+    df = drop_flagged_readings(drop_weather_headers(raw), strict).where(matches("obs_time", READING_TIME))
     df = with_reading_slots(df, rollover=rollover, checked=True).where(F.col("slot_date").isNotNull())
     return with_condition(df).select("slot_date", "slot_minute", "obs_ts", *_TIE_BREAK, *presets.CONDITION)
 
@@ -93,9 +99,14 @@ def clean_observations(raw: DataFrame, strict=False, rollover=False) -> DataFram
     return chosen.select("slot_date", "slot_minute", *presets.CONDITION)
 
 
-def complete_conditions(observations: DataFrame) -> DataFrame:
-    """Observations whose condition has no null value."""
+def complete_cases(df: DataFrame, cols) -> DataFrame:
+    """Rows with no null among ``cols`` (failed conversions, unmatched joins)."""
     cond = F.lit(True)
-    for c in presets.CONDITION:
+    for c in cols:
         cond = cond & F.col(c).isNotNull()
-    return observations.where(cond)
+    return df.where(cond)
+
+
+def complete_conditions(observations: DataFrame) -> DataFrame:
+    """Observations whose condition has no null value."""
+    return complete_cases(observations, presets.CONDITION)
