@@ -296,11 +296,11 @@ def scenario_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def risk_percentile_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per grid condition its percentile in each segment, written for lookups when the
     session has a shared checkpoint folder."""
+    t = FeedTables(spark, folder)
     if checkpoint_dir(spark):
-        base = scratch_folder(spark, "percentiles")
-        scores = jobs.segment_models_job(spark, folder, base).scores
-        return spark.read.parquet(jobs.percentile_table_job(spark, scores, f"{base}/percentile_table"))
-    return FeedTables(spark, folder).percentile_table
+        out = jobs.write_percentile_table(t.grid_scores(), scratch_folder(spark, "percentile-table"))
+        return spark.read.parquet(out)
+    return t.percentile_table
 
 
 def snapped_requests(spark: SparkSession, folder: str) -> DataFrame:
