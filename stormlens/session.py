@@ -1,40 +1,66 @@
-"""Session-level helpers: where to materialise intermediate tables."""
+"""Session-level helpers: where intermediate tables are written, and their removal."""
 
+import atexit
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+_written: list = []
 
-def checkpoint_dir(spark: SparkSession):
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, or None."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        spark.sparkContext.setCheckpointDir(d)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder all executors share, as the cluster names it in ``spark.checkpoint.dir``.
+
+    On a single machine without that setting a temporary folder serves; on a cluster a
+    machine-local folder would lose rows, so a missing setting is an error there.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="stormlens-checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def materialise(df: DataFrame) -> DataFrame:
     """Compute a small, reused intermediate table once and cut its lineage.
 
-    With a shared checkpoint folder the rows are written there (they survive the loss of
-    executors); without one they are persisted in memory and on disk, and lost blocks are
-    recomputed from lineage.
+    The rows lie in the shared checkpoint folder, so they survive the loss of executors and
+    no cached copy outlives a change of the input files.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared checkpoint folder for tables a job writes for itself."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass explicit output locations")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder below the shared checkpoint folder; it is removed when the process ends."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    if not _written:
+        atexit.register(_remove_written)
+    _written.append((spark.sparkContext._jvm, folder))
+    return folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as compressed Parquet into a scratch folder and read back.
+
+    Preferred over ``materialise`` for tables that grow with the input: columns compress and
+    later reads take only what they need.
+    """
+    folder = scratch_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _remove_written() -> None:
+    for jvm, folder in _written:
+        try:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
+        except (Py4JError, OSError):  # the JVM has already gone
+            return
