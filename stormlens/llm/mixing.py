@@ -66,7 +66,7 @@ def mixing_thresholds(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap
                                 _position().alias("place")), "mixing-sizes")
     sizes = placed.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, cap)
-    targets = stored(targets.withColumn("repeats", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))),
+    targets = stored(targets.withColumn("repeats", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))),
                      "mixing-targets")
     open_ = targets.select("source_key", F.lit(0).cast("long").alias("prefix"),
                            (F.col("target") - F.col("repeats") * F.col("source_size")).alias("budget"))
