@@ -2,8 +2,8 @@
 
 from pyspark.sql import Column, functions as F
 
-_INTEGER = r"^-?[0-9]+$"
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INTEGER = r"^-?[0-9]+\z"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def integer_text(col) -> Column:
@@ -13,8 +13,8 @@ def integer_text(col) -> Column:
 
 
 def is_integer_text(col) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.regexp_like(c, F.lit(_INTEGER)), F.lit(False))
+    """Whether the text is an integer that fits INT."""
+    return integer_text(col).isNotNull()
 
 
 def plain_decimal(col) -> Column:
@@ -30,9 +30,11 @@ def bucket(col, mode: str = "truncate", width: int = 10) -> Column:
     truncate:  (x + w/2) / w truncated toward zero, times w   (-6 -> 0,   25 -> 30)
     floor:     floor((x + w/2) / w) times w                   (-6 -> -10, 25 -> 30)
     half_even: round(x / w) with halves to even, times w      (-6 -> -10, 25 -> 20)
+
+    A value whose bucket does not fit INT gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    half = width // 2
+    half = F.lit(width // 2).cast("long")
     if mode == "truncate":
         q = ((c + half) / width).cast("long")
     elif mode == "floor":
@@ -41,4 +43,4 @@ def bucket(col, mode: str = "truncate", width: int = 10) -> Column:
         q = F.bround(c.cast("double") / width, 0)
     else:
         raise ValueError(f"unknown bucket mode {mode!r}")
-    return (q * width).cast("int")
+    return (q * width).try_cast("int")

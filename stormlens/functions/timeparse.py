@@ -12,11 +12,11 @@ below them (validity, year range, join keys), so their cost is paid several time
 from pyspark.sql import Column, functions as F
 
 # yyyy-MM-ddTHH:mm:ss, the reading time of the weather feed.
-READING_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+READING_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # MM/dd/yyyy: exactly three integer parts.
-COMPLAINT_DATE = r"^[0-9]+/[0-9]+/[0-9]+$"
+COMPLAINT_DATE = r"^[0-9]+/[0-9]+/[0-9]+\z"
 # HH:mm:ss: exactly three parts, the first two integers; the third is not checked.
-COMPLAINT_TIME = r"^[0-9]+:[0-9]+:[^:]*$"
+COMPLAINT_TIME = r"^[0-9]+:[0-9]+:[^:]*\z"
 
 
 def _c(col) -> Column:

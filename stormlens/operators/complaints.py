@@ -6,12 +6,12 @@ column (map-side combined to the vocabulary) and joined back as a size-checked b
 
 import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stormlens import presets
 from stormlens.functions.timeparse import complaint_date, complaint_time, slot_minute, well_formed_complaint_time
 from stormlens.operators.joins import bounded_broadcast
+from stormlens.session import materialise
 from stormlens.sources.feeds import drop_complaint_headers
 
 
@@ -82,8 +82,8 @@ def offence_dictionary(raw: DataFrame, pins=presets.DICTIONARY_PINS,
     the distinct labels only, a vocabulary that does not grow with the feed.
     """
     labels = eligible_rows(raw).select(F.col("ofns_desc").alias("label")).distinct()
-    numbered = labels.withColumn("code", (F.row_number().over(Window.orderBy("label")) - 1).cast("int")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)  # probed below, then joined to every incident
+    # Probed below, then joined to every incident.
+    numbered = materialise(labels.withColumn("code", (F.row_number().over(Window.orderBy("label")) - 1).cast("int")))
     probe = numbered.agg(F.count(F.lit(1)).alias("n"),
                          *[F.max(F.when(F.col("label") == lab, F.col("code"))).alias(f"p{i}")
                            for i, (lab, _) in enumerate(pins)]).first()

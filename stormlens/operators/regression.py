@@ -21,8 +21,8 @@ RANK_TOLERANCE = 1e-9
 
 
 def with_squares(df: DataFrame, cols=("temp", "humidity")) -> DataFrame:
-    """Add ``<col>2 = col * col`` for each column; no cross terms."""
-    return df.withColumns({f"{c}2": (F.col(c) * F.col(c)).cast("int") for c in cols})
+    """Add ``<col>2 = col * col`` for each column; no cross terms. A square beyond INT is null."""
+    return df.withColumns({f"{c}2": (F.col(c).cast("long") * F.col(c)).try_cast("int") for c in cols})
 
 
 @dataclass

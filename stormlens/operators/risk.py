@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stormlens import presets
 from stormlens.functions.numbers import bucket, plain_decimal
+from stormlens.operators.joins import bounded_broadcast
 
 COND = presets.CONDITION
 
@@ -50,9 +51,9 @@ def snap_requests(requests: DataFrame) -> DataFrame:
 
 def lookup_risk(snapped: DataFrame, table: DataFrame, segments=presets.SEGMENTS) -> DataFrame:
     """Give each snapped request the percentiles of its condition; invalid rows get nulls.
-    ``table`` has one row per grid condition, so it is broadcast."""
+    ``table`` has one row per grid condition and is broadcast after a size check."""
     pct = [f"{s}_pct" for s in segments]
-    joined = snapped.join(F.broadcast(table.select(*COND, *pct)), COND, "left")
+    joined = snapped.join(bounded_broadcast(table.select(*COND, *pct)), COND, "left")
     return joined.select("request_id", "valid", *COND, *pct)
 
 

@@ -7,6 +7,7 @@ place: a hot condition or a label holding a third of all rows costs one sketch.
 from pyspark.sql import DataFrame, functions as F
 
 from stormlens import presets
+from stormlens.operators.joins import bounded_broadcast
 
 COND = presets.CONDITION
 
@@ -25,7 +26,7 @@ def distinct_days(incidents: DataFrame, dictionary: DataFrame, rsd: float = 0.01
     (HyperLogLog++, relative standard deviation ``rsd``), capped by the incident count."""
     per_type = incidents.groupBy("type").agg(F.count(F.lit(1)).alias("incidents"),
                                              F.approx_count_distinct("slot_date", rsd).alias("days"))
-    labels = F.broadcast(dictionary.select(F.col("code").alias("type"), "label"))
+    labels = bounded_broadcast(dictionary.select(F.col("code").alias("type"), "label"))
     return (per_type.join(labels, "type")
             .select("label", F.col("incidents").cast("long"),
                     F.least(F.col("days"), F.col("incidents")).cast("long").alias("days")))

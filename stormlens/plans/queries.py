@@ -6,6 +6,8 @@ DataFrame; nothing is collected except small checks (dictionary pins, split size
 model statistics whose size is fixed by the number of segments and features.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
@@ -13,7 +15,7 @@ from stormlens.operators import align, complaints, frequency, profile, regressio
 from stormlens.plans.classifier import (
     SPLIT_KEY, OffenceClassifierRun, classifier_accuracy, keyed_sides, six_offence_rows,
 )
-from stormlens.session import checkpoint_dir, materialise, scratch_folder
+from stormlens.session import materialise, scratch_folder
 from stormlens.plans import jobs
 from stormlens.plans.tables import FeedTables
 from stormlens.sources.feeds import FeedPaths
@@ -40,39 +42,28 @@ def complaint_time_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_weather_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """One clean reading per hourly slot, as written by the cleaning job when the session
-    has a shared checkpoint folder to write into."""
-    if checkpoint_dir(spark):
-        out = jobs.clean_weather_job(spark, FeedPaths(folder).weather, scratch_folder(spark, "clean-weather"))
-        return spark.read.parquet(out)
-    return FeedTables(spark, folder).observations
+    """One clean reading per hourly slot, as the cleaning job writes it."""
+    out = jobs.clean_weather_job(spark, FeedPaths(folder).weather, scratch_folder(spark, "clean-weather"))
+    return spark.read.parquet(out)
 
 
 def clean_weather_strict_rollover(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings with numeric values only and late-evening slots rolled to the next day."""
-    if checkpoint_dir(spark):
-        out = jobs.clean_weather_job(spark, FeedPaths(folder).weather, scratch_folder(spark, "clean-weather"),
-                                     strict=True, rollover=True)
-        return spark.read.parquet(out)
-    return FeedTables(spark, folder, strict=True, rollover=True).observations
-
-
-def _clean_complaints_written(spark: SparkSession, folder: str):
-    return jobs.clean_complaints_job(spark, FeedPaths(folder).complaints, scratch_folder(spark, "clean-complaints"))
+    out = jobs.clean_weather_job(spark, FeedPaths(folder).weather, scratch_folder(spark, "clean-weather"),
+                                 strict=True, rollover=True)
+    return spark.read.parquet(out)
 
 
 def offence_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of the offence labels, with the three pinned labels."""
-    if checkpoint_dir(spark):
-        return spark.read.parquet(_clean_complaints_written(spark, folder).dictionary).select("code", "label")
-    return FeedTables(spark, folder).dictionary
+    out = jobs.offence_dictionary_job(spark, FeedPaths(folder).complaints, scratch_folder(spark, "offence-dictionary"))
+    return spark.read.parquet(out).select("code", "label")
 
 
 def clean_complaint_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Clean incidents: slot date, slot minute and offence code."""
-    if checkpoint_dir(spark):
-        return jobs.read_clean_incidents(spark, _clean_complaints_written(spark, folder).incidents)
-    return FeedTables(spark, folder).incidents.select("slot_date", "slot_minute", "type")
+    out = jobs.clean_complaints_job(spark, FeedPaths(folder).complaints, scratch_folder(spark, "clean-complaints"))
+    return jobs.read_clean_incidents(spark, out.incidents)
 
 
 def encode_with_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,12 +231,10 @@ def segment_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_regression_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of the 880-condition grid under each segment's quadratic count model. With a
-    shared checkpoint folder the models are saved, reloaded and used for the stored scores."""
-    if checkpoint_dir(spark):
-        out = jobs.segment_models_job(spark, folder, scratch_folder(spark, "segment-models"))
-        return spark.read.parquet(out.scores)
-    return FeedTables(spark, folder).grid_scores()
+    """Scores of the 880-condition grid under each segment's quadratic count model. The
+    models are saved, reloaded and used for the stored scores."""
+    out = jobs.segment_models_job(spark, folder, scratch_folder(spark, "segment-models"))
+    return spark.read.parquet(out.scores)
 
 
 def condition_residuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,13 +283,10 @@ def scenario_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_percentile_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Per grid condition its percentile in each segment, written for lookups when the
-    session has a shared checkpoint folder."""
+    """Per grid condition its percentile in each segment, as written for lookups."""
     t = FeedTables(spark, folder)
-    if checkpoint_dir(spark):
-        out = jobs.write_percentile_table(t.grid_scores(), scratch_folder(spark, "percentile-table"))
-        return spark.read.parquet(out)
-    return t.percentile_table
+    out = jobs.write_percentile_table(t.grid_scores(), scratch_folder(spark, "percentile-table"))
+    return spark.read.parquet(out)
 
 
 def snapped_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,10 +322,9 @@ def offence_class_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def offence_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out and training accuracy of the six-offence forest classifier; the fitted
-    pipeline is saved below the shared checkpoint folder when one is configured."""
+    pipeline is saved below the shared checkpoint folder."""
     run = OffenceClassifierRun(spark, folder)
-    if checkpoint_dir(spark):
-        save_model(run.model, scratch_folder(spark, "offence-classifier"))
+    save_model(run.model, scratch_folder(spark, "offence-classifier"))
     return classifier_accuracy(run)
 
 
@@ -355,14 +340,21 @@ def _segment_sides(t: FeedTables) -> DataFrame:
     return splits.keyed_split(t.training, COND, 0.3)
 
 
+def _both_sides(scored: DataFrame) -> DataFrame:
+    """Rows and R^2 for both sides of every segment; a side without rows has 0 and null."""
+    metrics = regression.side_metrics(scored, ["segment", "side"]).select("segment", "side", "rows", "r2")
+    expected = scored.sparkSession.createDataFrame([(s, side) for s in presets.SEGMENTS for side in ("train", "test")],
+                                                   "segment string, side string")
+    return expected.join(metrics, ["segment", "side"], "left").fillna({"rows": 0})
+
+
 def segment_linear_holdout_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Quadratic count model per segment fitted on 70% of conditions; R^2 on both sides."""
     t = FeedTables(spark, folder)
     sides = _segment_sides(t)
     model = regression.fit_least_squares(sides.where(F.col("side") == "train"), presets.LINEAR_FEATURES,
                                          "freq", ["segment"], groups=presets.SEGMENTS)
-    scored = sides.withColumn("prediction", model.prediction())
-    return regression.side_metrics(scored, ["segment", "side"]).select("segment", "side", "rows", "r2")
+    return _both_sides(sides.withColumn("prediction", model.prediction()))
 
 
 def segment_forest_experiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,17 +365,13 @@ def segment_forest_experiment(spark: SparkSession, folder: str) -> DataFrame:
     def fit(segment):
         rows = sides.where(F.col("segment") == segment)
         train = rows.where(F.col("side") == "train")
-        if train.limit(2).count() < 2:
-            return None
+        if train.limit(2).count() < 2:  # too few rows to fit: reported without a fit
+            return rows.select("segment", "side", "freq", F.lit(None).cast("double").alias("prediction"))
         model = trees.fit_pipeline(train, presets.TREE_FEATURES, trees.forest_regressor())
         return model.transform(rows).select("segment", "side", "freq", "prediction")
 
-    scored = [df for df in trees.fit_many([(s, lambda s=s: fit(s)) for s in presets.SEGMENTS]).values()
-              if df is not None]
-    union = scored[0]
-    for df in scored[1:]:
-        union = union.unionByName(df)
-    return regression.side_metrics(union, ["segment", "side"]).select("segment", "side", "rows", "r2")
+    scored = trees.fit_many([(s, lambda s=s: fit(s)) for s in presets.SEGMENTS]).values()
+    return _both_sides(reduce(DataFrame.unionByName, scored))
 
 
 def tail_holdout_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ the same plan, so Spark can reuse exchanges within a query.
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
@@ -41,8 +40,7 @@ class FeedTables:
     def observations(self) -> DataFrame:
         """Clean observations, kept once computed: queries read them both as the join side and
         for exposure. The table is bounded by time (one row per station-hour)."""
-        return weather.clean_observations(self.raw_weather, strict=self.strict, rollover=self.rollover) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return materialise(weather.clean_observations(self.raw_weather, strict=self.strict, rollover=self.rollover))
 
     @cached_property
     def dictionary(self) -> DataFrame:

@@ -50,3 +50,4 @@ SEED = 5043
 
 # Upper bound on rows of a table we are willing to broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
