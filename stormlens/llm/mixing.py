@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from stormlens.operators.joins import bounded_broadcast
 from stormlens.session import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -88,11 +89,15 @@ def mixing_thresholds(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), cap
 
 
 def _taken(docs: DataFrame, weights: Sequence[float], cap: float) -> DataFrame:
-    """(row, size, source_size, target, copies): the whole row kept apart from new columns."""
+    """(row, size, source_size, target, copies): the whole row kept apart from new columns.
+
+    There is one threshold per source. If that table is small, as checked, documents stay where
+    they are and a dominant source is no hot spot.
+    """
     rows = docs.select(F.struct("*").alias("row"), _source_key().alias("source_key"), _position().alias("place"),
                        _size().alias("size"))
     copies = (F.col("repeats") + (F.col("place") < F.col("threshold")).cast("long")).alias("copies")
-    return rows.join(mixing_thresholds(docs, weights, cap), "source_key").select(
+    return rows.join(bounded_broadcast(mixing_thresholds(docs, weights, cap)), "source_key").select(
         "row", "size", "source_size", "target", copies)
 
 
