@@ -1,12 +1,13 @@
 """Find benchmark questions in a corpus, also with other numbers, names and units."""
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stormlens.llm.letters import characters, is_digit, is_letter, is_upper, lower
+from stormlens.llm.letters import TABLE_SIZE, characters, is_digit, is_letter, is_upper, lower
 from stormlens.llm.word_hashes import mixed, run_hashes, sequences
 from stormlens.session import stored
 
@@ -25,16 +26,32 @@ NUMBER, NAME, UNIT = (np.uint64(k) for k in (11, 12, 13))
 LITERAL = np.uint64(0)
 
 
-def _runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    digits = is_digit(codes)
-    solid = is_letter(codes) | digits
-    points = np.isin(codes, (ord("."), ord(",")))
+LETTER, DIGIT, CAPITAL, POINT, STOP = 1, 2, 4, 8, 16
+
+
+@lru_cache(maxsize=1)
+def _tables() -> tuple[np.ndarray, np.ndarray]:
+    """The hash value of every character, regardless of case, and what it is."""
+    codes = np.arange(TABLE_SIZE, dtype=np.uint32)
+    kinds = (is_letter(codes) * LETTER + is_digit(codes) * DIGIT + is_upper(codes) * CAPITAL
+             + np.isin(codes, [ord(c) for c in ".,"]) * POINT + np.isin(codes, [ord(c) for c in ".!?:\n\"“"]) * STOP)
+    return mixed(lower(codes).astype(np.uint64) + np.uint64(1)), kinds.astype(np.uint8)
+
+
+def _runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the words and numbers, and the kind of each character."""
+    at = np.minimum(codes, TABLE_SIZE - 1)
+    values, kinds = (table[at] for table in _tables())
+    if len(codes) and codes.max() >= TABLE_SIZE:
+        late = codes >= TABLE_SIZE
+        values[late], kinds[late] = mixed(codes[late].astype(np.uint64) + np.uint64(1)), LETTER
+    solid = kinds & (LETTER | DIGIT) > 0
     if len(codes) > 2:  # 3.5 and 3,000 are one number
-        solid[1:-1] |= points[1:-1] & digits[:-2] & digits[2:]
-    return run_hashes(mixed(lower(codes).astype(np.uint64) + np.uint64(1)), solid)
+        solid[1:-1] |= (kinds[1:-1] & POINT > 0) & (kinds[:-2] & kinds[2:] & DIGIT > 0)
+    return *run_hashes(values, solid), kinds
 
 
-_UNIT_HASHES = np.concatenate([_runs(characters(unit))[0] for unit in UNITS])
+_UNIT_HASHES = np.sort(np.concatenate([_runs(characters(unit))[0] for unit in UNITS]))
 
 
 def template(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -43,16 +60,14 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     Numbers, units and names turn into one token per type; ``values`` holds what stood there and
     0 for literal words. A name is a capitalised word within a sentence; several in a row are one.
     """
-    codes = characters(text)
-    hashes, starts, ends = _runs(codes)
+    hashes, starts, ends, kinds = _runs(characters(text))
     if not len(hashes):
         return hashes, hashes
-    count = lambda mask: np.append(0, np.cumsum(mask))
-    digits, capitals, stops = count(is_digit(codes)), count(is_upper(codes)), count(np.isin(codes, [ord(c) for c in ".!?:\n\"“"]))
+    digits, capitals, stops = (np.append(0, np.cumsum(kinds & k > 0, dtype=np.int32)) for k in (DIGIT, CAPITAL, STOP))
     kind = np.full(len(hashes), LITERAL)
     inside = np.append(False, stops[starts[1:]] == stops[ends[:-1]])
-    kind[inside & is_upper(codes[starts]) & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1)] = NAME
-    kind[np.isin(hashes, _UNIT_HASHES)] = UNIT
+    kind[inside & (kinds[starts] & CAPITAL > 0) & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1)] = NAME
+    kind[_UNIT_HASHES[np.searchsorted(_UNIT_HASHES, hashes) % len(_UNIT_HASHES)] == hashes] = UNIT
     kind[digits[ends] > digits[starts]] = NUMBER
     first = np.append(True, (kind[1:] != NAME) | (kind[:-1] != NAME))
     return np.where(kind == LITERAL, hashes, kind)[first], np.where(kind == LITERAL, LITERAL, hashes)[first]
