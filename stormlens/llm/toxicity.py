@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 import regex
 
 from stormlens.llm.language import held_out
+from stormlens.session import stored
 
 # Word classes of the grammar.
 INSULTS = """arsehole asshole bastard bitch bitches clown coward cretin crook cunt degenerate dimwit disgrace disgusting
@@ -105,15 +106,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, score, predicted, weight. Labels of held-out documents are not
     used. Only five numbers are learned: the toxic share at each level of matched weight, so a
-    matched clause decides and not single words. A null or empty text matches nothing. Rows
+    matched clause decides and not single words. Each text is read once; labels meet the weights,
+    not the texts. A null or empty text matches nothing. Rows
     pass one by one, repeated or not. Without labels the prior shares hold.
     """
+    weighed = stored(with_weight(docs.select("doc_id", "held_out", "text")).drop("text"), "clause-weights")
     learned = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = docs.where("NOT held_out").select("doc_id", "text").join(learned, "doc_id")
-    scores = level_scores(with_weight(sample))
+    scores = level_scores(weighed.where("NOT held_out").select("doc_id", "level").join(learned, "doc_id"))
     score = F.element_at(F.array(*map(F.lit, scores)), F.col("level") + 1)
-    return (with_weight(docs.select("doc_id", "held_out", "text"))
-            .select("doc_id", "held_out", score.alias("score"), "weight")
+    return (weighed.withColumn("score", score)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "weight"))
 
 
