@@ -35,13 +35,13 @@ def exact_copies(docs: DataFrame, keep: str = "smallest",
     texts = rows.groupBy("hash", "body").agg(chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     hashes = stored(texts.groupBy("hash").agg(F.count("*").alias("texts"), F.max("keep_id").alias("keep_id"),
                                               F.max("group_size").alias("group_size")), "content-hashes")
-    decided = rows.join(hashes.where("texts = 1").drop("texts"), "hash")
+    digest = F.sha2("body", 256).alias("text_sha256")
+    decided = rows.select("doc_id", "hash", digest).join(hashes.where("texts = 1").drop("texts"), "hash")
     clashing = hashes.where("texts > 1").select("hash")
     if not clashing.isEmpty():
-        decided = decided.unionByName(
-            rows.join(clashing, "hash").join(texts.join(clashing, "hash"), ["hash", "body"]))
-    return decided.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                          F.sha2("body", 256).alias("text_sha256"))
+        apart = rows.join(clashing, "hash").join(texts.join(clashing, "hash"), ["hash", "body"])
+        decided = decided.unionByName(apart.withColumn("text_sha256", digest).drop("body"))
+    return decided.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
