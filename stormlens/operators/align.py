@@ -31,15 +31,15 @@ def enriched_incidents(incidents: DataFrame, observations: DataFrame) -> DataFra
         *SLOT, "type", "label", *presets.CONDITION)
 
 
-def slot_type_counts(incidents: DataFrame) -> DataFrame:
-    """Incidents per (slot, type): the pre-aggregate every count is built from."""
-    return incidents.groupBy(*SLOT, "type").agg(F.count(F.lit(1)).alias("n"))
+def slot_counts(incidents: DataFrame, by: str = "type") -> DataFrame:
+    """Incidents per slot and ``by``: the pre-aggregate every count is built from."""
+    return incidents.groupBy(*SLOT, by).agg(F.count(F.lit(1)).alias("n"))
 
 
-def slot_offence_counts(incidents: DataFrame, observations: DataFrame) -> DataFrame:
-    """Incidents per slot and type with the slot's condition; only matched slots."""
-    counts = slot_type_counts(incidents)
-    return attach_conditions(counts, observations).select(*SLOT, "type", *presets.CONDITION, "n")
+def matched_slot_counts(incidents: DataFrame, observations: DataFrame, by: str = "type") -> DataFrame:
+    """Incidents per slot and ``by`` with the slot's condition; only matched slots."""
+    counts = slot_counts(incidents, by)
+    return attach_conditions(counts, observations).select(*SLOT, by, *presets.CONDITION, "n")
 
 
 def join_coverage(incidents: DataFrame, observations: DataFrame) -> DataFrame:

@@ -116,12 +116,7 @@ def clean_incidents(raw: DataFrame, dictionary: DataFrame, keep_label=False, yea
     Repeated lines and repeated complaint numbers are separate incidents. ``years`` is an
     optional inclusive (first, last) range of slot years; by default no year filter.
     """
-    shaped = eligible_rows(raw).where(well_formed_complaint_time())
-    if years:
-        # The year is the last field of a well-formed date: a cheap test on the raw text.
-        year = F.substring_index(F.col("cmplnt_fr_dt"), "/", -1).try_cast("int")
-        shaped = shaped.where(year.between(*years))
-    rows = with_incident_slot(shaped, well_formed=True, only_valid=True)
+    rows = drop_malformed_incidents(raw, years)
     enc = encode_labels(rows.select("slot_date", "slot_minute", "ofns_desc"), dictionary)
     cols = ["slot_date", "slot_minute", "type"]
     if keep_label:
@@ -129,10 +124,14 @@ def clean_incidents(raw: DataFrame, dictionary: DataFrame, keep_label=False, yea
     return enc.select(*cols)
 
 
-def drop_malformed_incidents(raw: DataFrame) -> DataFrame:
+def drop_malformed_incidents(raw: DataFrame, years=None) -> DataFrame:
     """Eligible lines (no header, a label) whose start date and time are valid, with their
-    slot_date and slot_minute."""
+    slot_date and slot_minute; only those of ``years`` (first, last) if given."""
     shaped = eligible_rows(raw).where(well_formed_complaint_time())
+    if years:
+        # The year is the last field of a well-formed date: a cheap test on the raw text.
+        year = F.substring_index(F.col("cmplnt_fr_dt"), "/", -1).try_cast("int")
+        shaped = shaped.where(year.between(*years))
     return with_incident_slot(shaped, well_formed=True, only_valid=True)
 
 

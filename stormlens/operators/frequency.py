@@ -27,23 +27,19 @@ def offence_condition_counts(slot_counts: DataFrame) -> DataFrame:
     return slot_counts.groupBy("type", *COND).agg(F.sum("n").alias("n"))
 
 
-def condition_frequency(type_counts: DataFrame) -> DataFrame:
+def condition_frequency(counts: DataFrame) -> DataFrame:
     """Incidents per exact condition; conditions without incidents have no row."""
-    return type_counts.groupBy(*COND).agg(F.sum("n").cast("long").alias("freq"))
+    return counts.groupBy(*COND).agg(F.sum("n").cast("long").alias("freq"))
 
 
-def segment_frequency(type_counts: DataFrame, dictionary: DataFrame,
-                      segments=presets.SEGMENT_LABELS) -> DataFrame:
-    """Incidents per (segment, condition): 'overall' plus one segment per exact label.
+def segment_frequency(segment_counts: DataFrame) -> DataFrame:
+    """Incidents per (segment, condition): 'overall' plus the named segments.
 
-    One pass: each (type, condition) count is tagged with 'overall' and its named segment
-    (if any), exploded, and summed; the dictionary lookup is a broadcast of the vocabulary.
+    ``segment_counts`` holds counts by segment, null for offences without one. Each count is
+    tagged with 'overall' and its own segment, exploded, and summed in one pass.
     """
-    seg_types = (dictionary.select(F.col("code").alias("type"), segment_of_label("label", segments).alias("segment"))
-                 .where(F.col("segment").isNotNull()))
-    tagged = type_counts.join(F.broadcast(seg_types), "type", "left")
     names = F.filter(F.array(F.lit("overall"), F.col("segment")), lambda x: x.isNotNull())
-    return (tagged.select(F.explode(names).alias("segment"), *COND, "n")
+    return (segment_counts.select(F.explode(names).alias("segment"), *COND, "n")
             .groupBy("segment", *COND).agg(F.sum("n").cast("long").alias("freq")))
 
 

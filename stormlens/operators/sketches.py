@@ -7,7 +7,6 @@ place: a hot condition or a label holding a third of all rows costs one sketch.
 from pyspark.sql import DataFrame, functions as F
 
 from stormlens import presets
-from stormlens.operators.joins import bounded_broadcast
 
 COND = presets.CONDITION
 
@@ -21,12 +20,11 @@ def slot_total_quartiles(slot_counts: DataFrame, accuracy: int = 10_000) -> Data
             .select(*COND, "slots", *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(["q25", "q50", "q75"])]))
 
 
-def distinct_days(incidents: DataFrame, dictionary: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_days(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per label: exact incident count and an approximate count of distinct days
     (HyperLogLog++, relative standard deviation ``rsd``), capped by the incident count."""
-    per_type = incidents.groupBy("type").agg(F.count(F.lit(1)).alias("incidents"),
-                                             F.approx_count_distinct("slot_date", rsd).alias("days"))
-    labels = bounded_broadcast(dictionary.select(F.col("code").alias("type"), "label"))
-    return (per_type.join(labels, "type")
+    per_label = incidents.groupBy("label").agg(F.count(F.lit(1)).alias("incidents"),
+                                               F.approx_count_distinct("slot_date", rsd).alias("days"))
+    return (per_label
             .select("label", F.col("incidents").cast("long"),
                     F.least(F.col("days"), F.col("incidents")).cast("long").alias("days")))

@@ -11,7 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
-from stormlens.operators import align, complaints, frequency, profile, regression, risk, sketches, splits, trees, weather
+from stormlens.functions.numbers import bucket
+from stormlens.operators import (
+    align, complaints, frequency, hours, profile, regression, risk, sketches, splits, time_windows, trees, weather,
+)
 from stormlens.plans.classifier import (
     SPLIT_KEY, OffenceClassifierRun, classifier_accuracy, keyed_sides, six_offence_rows,
 )
@@ -101,7 +104,8 @@ def offence_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Data rows and clean rows of the weather and complaint feeds."""
     t = FeedTables(spark, folder)
-    return profile.cleaning_row_counts(t.raw_weather, t.observations, t.raw_complaints, t.incidents)
+    return profile.cleaning_row_counts(t.raw_weather, t.observations, t.raw_complaints,
+                                       complaints.drop_malformed_incidents(t.raw_complaints))
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +169,7 @@ def slot_offence_counts(spark: SparkSession, folder: str) -> DataFrame:
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, the share of clean incidents that found a usable reading for their slot."""
     t = FeedTables(spark, folder)
-    return align.join_coverage(t.model_incidents, t.observations)
+    return align.join_coverage(t.segment_incidents, t.observations)
 
 
 def condition_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,6 +278,48 @@ def ols_inference_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# incidents per hour ----------------------------------------------------------------------
+
+def hourly_incident_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected incidents per hour for every grid condition and segment, from Poisson models of
+    all observed hours: never negative, whatever the weather's share of the time."""
+    out = jobs.hourly_forecast_job(spark, folder, scratch_folder(spark, "hourly-forecast"))
+    return spark.read.parquet(out.scores).select("segment", *COND, "expected")
+
+
+def matched_weather_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How rain, snow and fog change incidents per hour, against hours of the same month and
+    time of day without them."""
+    return hours.matched_effects(FeedTables(spark, folder).hourly_incidents)
+
+
+def precinct_weather_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each precinct's incident rate in each kind of weather against its usual rate."""
+    t = FeedTables(spark, folder)
+    rows = complaints.drop_malformed_incidents(t.raw_complaints, t.years).where("addr_pct_cd <> ''")
+    counts = align.slot_counts(rows.withColumnRenamed("addr_pct_cd", "precinct"), "precinct")
+    return hours.precinct_weather_rates(t.hours, counts)
+
+
+def risk_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether risk percentiles foretell busy hours: models of all earlier years, checked on the next."""
+    hourly = FeedTables(spark, folder).hourly_incidents
+    return hours.backtest(hourly, materialise(hours.yearly_percentiles(hourly)))
+
+
+def window_weighted_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per condition where each is shared over the hours in which it may have happened."""
+    t = FeedTables(spark, folder, strict=True, rollover=True)
+    windows = time_windows.incident_windows(complaints.drop_malformed_incidents(t.raw_complaints))
+    return time_windows.window_weighted_frequency(windows, weather.complete_conditions(t.observations))
+
+
+def complaint_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The current record of every complaint number, with its number of versions."""
+    return spark.read.parquet(jobs.complaint_register_job(spark, FeedPaths(folder).complaints,
+                                                          scratch_folder(spark, "complaint-register")))
+
+
 # percentiles and the risk lookup -------------------------------------------------------
 
 def scenario_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,12 +423,11 @@ def segment_forest_experiment(spark: SparkSession, folder: str) -> DataFrame:
 def tail_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Overall training rows in condition order; the last fifth is the holdout."""
     t = FeedTables(spark, folder)
-    overall = t.training.where(F.col("segment") == "overall").select(*COND, "freq")
-    return splits.tail_holdout(overall, COND, 0.2)
+    return splits.tail_holdout(materialise(t.condition_frequency), COND, 0.2)
 
 
 def _overall_holdout(t: FeedTables) -> DataFrame:
-    overall = t.training.where(F.col("segment") == "overall").drop("segment")
+    overall = materialise(regression.with_squares(t.condition_frequency))
     return materialise(splits.tail_holdout(overall, COND, 0.2))
 
 
@@ -396,81 +441,88 @@ def regression_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return regression.side_metrics(scored, ["side"]).select("side", "rows", "mse", "r2")
 
 
-def _holdout_models(t: FeedTables, specs):
-    """Fit each named model on the train side of the overall holdout; score both sides."""
-    split = _overall_holdout(t)
+def _holdout_models(split: DataFrame, specs) -> DataFrame:
+    """Fit each (name, kind, depth, features) on the train side; rows, mse and R^2 of both."""
+    split = split.withColumn("all", F.lit("all"))
     train = split.where(F.col("side") == "train")
 
-    def run(kind, param):
+    def run(kind, depth, features):
         if kind == "linear":
-            m = regression.fit_least_squares(train.withColumn("g", F.lit(0)), presets.LINEAR_FEATURES, "freq", ["g"])
-            return split.withColumn("g", F.lit(0)).withColumn("prediction", m.prediction())
-        est = trees.tree_regressor(param) if kind == "tree" else trees.forest_regressor(max_depth=param)
-        return trees.fit_pipeline(train, presets.TREE_FEATURES, est).transform(split)
+            return split.withColumn("prediction", regression.fit_least_squares(train, features, "freq", ["all"]).prediction())
+        model = trees.tree_regressor(depth) if kind == "tree" else trees.forest_regressor(max_depth=depth)
+        return trees.fit_pipeline(train, features, model).transform(split)
 
-    results = trees.fit_many([((name, kind, param), lambda k=kind, p=param: run(k, p)) for name, kind, param in specs])
-    parts = [df.select(F.lit(name).alias("model"), F.lit(kind).alias("kind"), F.lit(param).cast("int").alias("max_depth"),
-                       "side", "freq", "prediction")
-             for (name, kind, param), df in results.items()]
-    union = parts[0]
-    for df in parts[1:]:
-        union = union.unionByName(df)
-    return regression.side_metrics(union, ["model", "kind", "max_depth", "side"])
+    scored = trees.fit_many([(name, lambda spec=spec: run(*spec)) for name, *spec in specs])
+    rows = [df.select(F.lit(name).alias("model"), "side", "freq", "prediction") for name, df in scored.items()]
+    return regression.side_metrics(reduce(DataFrame.unionByName, rows), ["model", "side"])
 
 
 def regression_tree_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Regression trees of depth 9 and 3 on the overall condition counts: fit on the train
     side of the tail holdout, mse and R^2 on both sides."""
-    t = FeedTables(spark, folder)
-    return _holdout_models(t, [("tree_depth_9", "tree", 9), ("tree_depth_3", "tree", 3)]).select(
-        "max_depth", "side", "rows", "mse", "r2")
+    depths = [(str(depth), "tree", depth, presets.TREE_FEATURES) for depth in (9, 3)]
+    return _holdout_models(_overall_holdout(FeedTables(spark, folder)), depths).select(
+        F.col("model").cast("int").alias("max_depth"), "side", "rows", "mse", "r2")
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Linear, tree (depth 9) and forest (100 trees, depth 10) models on one holdout."""
+    """Models of incident counts on one holdout per data set.
+
+    ``conditions``: lines on three feature sets, a tree and a forest on the overall counts per
+    condition. ``assault_temperature``: a line, a tree and a forest on assaults by temperature.
+    """
     t = FeedTables(spark, folder)
-    return _holdout_models(t, [("linear", "linear", None), ("tree", "tree", 9), ("forest", "forest", 10)]).select(
-        "model", "side", "rows", "mse", "r2")
+    conditions = _holdout_models(_overall_holdout(t), [
+        ("linear", "linear", None, presets.LINEAR_FEATURES), ("linear_plain", "linear", None, presets.TREE_FEATURES),
+        ("linear_temp_humidity", "linear", None, ["temp", "temp2", "humidity", "humidity2"]),
+        ("tree", "tree", 9, presets.TREE_FEATURES), ("forest", "forest", 10, presets.TREE_FEATURES)])
+    assaults = materialise(t.segment_frequency.where("segment = 'assault'").groupBy("temp").agg(F.sum("freq").alias("freq")))
+    by_temperature = _holdout_models(materialise(splits.tail_holdout(assaults, ["temp"], 0.2)), [
+        ("linear", "linear", None, ["temp"]), ("tree", "tree", 3, ["temp"]), ("forest", "forest", 2, ["temp"])])
+    return (conditions.withColumn("data", F.lit("conditions"))
+            .unionByName(by_temperature.withColumn("data", F.lit("assault_temperature")))
+            .select("data", "model", "side", "rows", "mse", "r2"))
 
 
 # sketches and one-variable curves ---------------------------------------------------------
 
 def approx_slot_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of incidents per matched hour, per weather condition."""
-    return sketches.slot_total_quartiles(FeedTables(spark, folder).slot_offence_counts)
+    return sketches.slot_total_quartiles(FeedTables(spark, folder).slot_segment_counts)
 
 
 def approx_offence_days(spark: SparkSession, folder: str) -> DataFrame:
     """Per offence label its incidents and an approximate count of distinct days."""
-    t = FeedTables(spark, folder)
-    return sketches.distinct_days(t.incidents, t.dictionary)
+    incidents = complaints.drop_malformed_incidents(FeedTables(spark, folder).raw_complaints)
+    return sketches.distinct_days(incidents.select("slot_date", F.col("ofns_desc").alias("label")))
 
 
 def response_curves(spark: SparkSession, folder: str) -> DataFrame:
     """One-variable least-squares curves of incident totals: quadratic in temperature, in
-    ten-degree temperature bins and in humidity; a line for felony assault by temperature."""
-    t = FeedTables(spark, folder)
-    # Every curve derives from the (type, condition) counts: computed once, bounded in size.
-    type_counts = materialise(t.type_counts)
-    marg = frequency.marginal_frequency(type_counts, ["temp", "humidity"])
-    assault = t.dictionary.where(F.col("label") == presets.SEGMENT_LABELS["assault"]).select(F.col("code").alias("type"))
-    all_types = marg.where(F.col("type").isNull())
-    curves = (all_types.where(F.col("variable") == "temp").select(F.lit("temperature").alias("curve"), F.col("value").alias("x"), "freq")
-              .unionByName(frequency.binned_frequency(frequency.condition_frequency(type_counts)).select(
-                  F.lit("temperature_bins").alias("curve"), F.col("bin").alias("x"), "freq"))
-              .unionByName(all_types.where(F.col("variable") == "humidity").select(
-                  F.lit("humidity").alias("curve"), F.col("value").alias("x"), "freq")))
-    line = (marg.where(F.col("variable") == "temp").join(F.broadcast(assault), "type")
-            .select(F.lit("assault_temperature").alias("curve"), F.col("value").alias("x"), "freq"))
-    quad = curves.withColumn("x2", F.col("x") * F.col("x"))
-    names = ["temperature", "temperature_bins", "humidity"]
-    q = regression.fit_least_squares(quad, ["x", "x2"], "freq", ["curve"], groups=names)
-    lin = regression.fit_least_squares(line, ["x"], "freq", ["curve"], groups=["assault_temperature"])
-    rows = []
-    for model, degree in ((q, 2), (lin, 1)):
-        for (curve,), fit in model.fits.items():
-            est = fit.estimates + [None] * (3 - len(fit.estimates))
-            rows.append((curve, degree, int(fit.rows), est[0], est[1], est[2], fit.r2, fit.status))
-    schema = ("curve string, degree int, rows long, intercept double, slope double, slope2 double, "
-              "r2 double, status string")
-    return spark.createDataFrame(rows, schema)
+    ten-degree temperature bins and in humidity; a line for felony assault by temperature.
+
+    Fitted on about four fifths of the points; R^2 of these and of the points held out, null
+    where fewer than two different totals were held out.
+    """
+    counts = materialise(FeedTables(spark, folder).segment_frequency)
+
+    def totals(curve, segment, x):
+        rows = counts.where(F.col("segment") == segment).groupBy(x.alias("x")).agg(F.sum("freq").alias("freq"))
+        return rows.select(F.lit(curve).alias("curve"), F.col("x").cast("double").alias("x"), "freq")
+
+    quadratic = (totals("temperature", "overall", F.col("temp"))
+                 .unionByName(totals("temperature_bins", "overall", bucket("temp", "floor")))
+                 .unionByName(totals("humidity", "overall", F.col("humidity"))))
+    parts = []
+    for points, features in ((quadratic, ["x", "x2"]), (totals("assault_temperature", "assault", F.col("temp")), ["x"])):
+        points = materialise(splits.keyed_split(points, ["curve", "x"], 0.2).withColumn("x2", F.col("x") * F.col("x")))
+        model = regression.fit_least_squares(points.where("side = 'train'"), features, "freq", ["curve"])
+        sides = regression.side_metrics(points.withColumn("prediction", model.prediction()), ["curve", "side"])
+        scores = sides.groupBy("curve").agg(*[F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{c}")
+                                              for side in ("train", "test") for c in ("rows", "r2")])
+        terms = model.coefficient_table(spark).groupBy("curve").agg(*[
+            F.max(F.when(F.col("term") == term, F.col("estimate"))).alias(name)
+            for term, name in (("intercept", "intercept"), ("x", "slope"), ("x2", "slope2"))])
+        parts.append(terms.join(scores, "curve").select(
+            "curve", F.lit(len(features)).alias("degree"), "intercept", "slope", "slope2", "train_rows", "train_r2", "test_rows", "test_r2"))
+    return parts[0].unionByName(parts[1])

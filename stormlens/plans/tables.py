@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
 from stormlens.functions.timeparse import roll_over_midnight
-from stormlens.operators import align, complaints, frequency, grid, regression, risk, weather
+from stormlens.operators import align, complaints, frequency, grid, hours, regression, risk, weather
 from stormlens.session import materialise
 from stormlens.sources.feeds import FeedPaths, read_complaint_feed, read_risk_requests, read_weather_feed
 
@@ -72,6 +72,14 @@ class FeedTables:
             return complaints.filter_years(self._rolled(self._year_incidents), *self.years)
         return self._year_incidents
 
+    @cached_property
+    def segment_incidents(self) -> DataFrame:
+        """Slot and named segment of every clean incident in the modelling years, before any
+        rollover. Segments are exact labels, so no dictionary is built for them."""
+        lo, hi = self.years
+        rows = complaints.drop_malformed_incidents(self.raw_complaints, (lo - 1 if self.rollover else lo, hi))
+        return rows.select(*align.SLOT, frequency.segment_of_label("ofns_desc").alias("segment"))
+
     # aligned tables --------------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:
@@ -79,17 +87,26 @@ class FeedTables:
 
     @cached_property
     def slot_offence_counts(self) -> DataFrame:
-        """Incidents per slot and offence code with the slot's condition. With rollover the
-        slots are moved after counting, on the per-slot aggregate rather than on every row."""
+        """Incidents per slot and offence code with the slot's condition."""
+        return self._matched_counts(self._year_incidents.select(*align.SLOT, "type"), "type")
+
+    @cached_property
+    def slot_segment_counts(self) -> DataFrame:
+        """Incidents per slot and named segment (null: none) with the slot's condition."""
+        return self._matched_counts(self.segment_incidents, "segment")
+
+    def _matched_counts(self, incidents: DataFrame, by: str) -> DataFrame:
+        """Counts per slot and ``by``. With rollover the slots are moved after counting, on the
+        per-slot aggregate rather than on every row."""
         if not self.rollover:
-            return align.slot_offence_counts(self.model_incidents.select(*align.SLOT, "type"), self.observations)
+            return align.matched_slot_counts(incidents, self.observations, by)
         # Materialised so the year test on the moved slot runs on this bounded aggregate:
         # a filter on grouping keys would otherwise be pushed below the aggregation.
-        counts = materialise(align.slot_type_counts(self._year_incidents.select(*align.SLOT, "type")))
+        counts = materialise(align.slot_counts(incidents, by))
         rolled = complaints.filter_years(self._rolled(counts), *self.years)
-        merged = rolled.groupBy(*align.SLOT, "type").agg(F.sum("n").alias("n"))
+        merged = rolled.groupBy(*align.SLOT, by).agg(F.sum("n").alias("n"))
         return align.attach_conditions(merged, self.observations).select(
-            *align.SLOT, "type", *presets.CONDITION, "n")
+            *align.SLOT, by, *presets.CONDITION, "n")
 
     @cached_property
     def type_counts(self) -> DataFrame:
@@ -97,16 +114,26 @@ class FeedTables:
 
     @cached_property
     def condition_frequency(self) -> DataFrame:
-        return frequency.condition_frequency(self.type_counts)
+        return frequency.condition_frequency(self.slot_segment_counts)
 
     @cached_property
     def segment_frequency(self) -> DataFrame:
-        return frequency.segment_frequency(self.type_counts, self.dictionary)
+        return frequency.segment_frequency(self.slot_segment_counts)
 
     @cached_property
     def exposure(self) -> DataFrame:
         return frequency.condition_exposure(self.observations)
 
+    @cached_property
+    def hours(self) -> DataFrame:
+        """Complete observations of the modelling years."""
+        return complaints.filter_years(weather.complete_conditions(self.observations), *self.years)
+
+    @cached_property
+    def hourly_incidents(self) -> DataFrame:
+        """Every hour with its incidents per segment, computed once: bounded by time."""
+        return materialise(hours.hourly_incidents(self.hours, align.slot_counts(self.segment_incidents, "segment")))
+
     # models ----------------------------------------------------------------------------
     @cached_property
     def training(self) -> DataFrame:

@@ -95,5 +95,5 @@ def test_condition_count_stream_survives_restart(spark, scratch_dir):
     got = count_stream.current_counts(spark, sink)
     incidents = clean_incidents(complaint_frame(spark), dictionary).where(F.year("slot_date").between(2006, 2017))
     want = frequency.condition_frequency(frequency.offence_condition_counts(
-        align.slot_offence_counts(incidents, observations)))
+        align.matched_slot_counts(incidents, observations)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
