@@ -24,7 +24,7 @@ def run_condition_counts(spark: SparkSession, source: str, dictionary_path: str,
     dictionary = spark.read.parquet(dictionary_path).select("code", "label")
     observations = spark.read.parquet(observations_path)
     stream = condition_count_stream(read_complaint_stream(spark, source, files_per_batch), dictionary, observations)
-    return update_changelog(stream, sink, checkpoint)
+    return update_changelog(stream, sink, checkpoint, presets.CONDITION)
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:

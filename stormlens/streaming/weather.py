@@ -26,7 +26,7 @@ def slot_readings_stream(raw: DataFrame, strict=False, rollover=False) -> DataFr
 
 def run_clean_weather(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1):
     stream = slot_readings_stream(read_weather_stream(spark, source, files_per_batch))
-    return update_changelog(stream, sink, checkpoint)
+    return update_changelog(stream, sink, checkpoint, SLOT)
 
 
 def current_observations(spark: SparkSession, sink: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from stormlens import presets
-from stormlens.operators import regression, trees
+from stormlens.operators import regression, splits, trees
 from stormlens.plans import jobs, queries
+from stormlens.plans.classifier import OffenceClassifierRun
 from stormlens.plans.tables import FeedTables
+from stormlens.sources.models import save_model
 
 # A realistic planted model: intercept, temp, temp2, rain, snow, fog, humidity, humidity2.
 PLANTED = [-5412.33, 126.165, -1.0809, -2083.03, -1395.83, -575.87, 137.89, -1.00875]
@@ -119,3 +122,36 @@ def test_classifier_accuracy_law(spark, sf001):
     test = split.where("side = 'test'")
     share = test.where(F.col("type") == index.type).count() / test.count()
     assert share - 0.02 <= acc["test"].accuracy <= 1
+
+
+def test_class_order_and_ties(spark):
+    rows = spark.createDataFrame([(t,) for t in [9, 10, 5, 5, 9, 5, 10]], "type int")
+    assert {r.type: r.class_index for r in trees.class_index(rows).collect()} == {5: 0, 10: 1, 9: 2}
+    counts = rows.groupBy("type").agg(F.count("*").alias("n"))
+    assert sorted(trees.class_index(counts, weight_col="n").collect()) == sorted(trees.class_index(rows).collect())
+
+
+def test_tree_finds_a_planted_step(spark):
+    rows = [(t, int(t >= 50 and h < 40), h, 100.0 if t >= 50 else 10.0) for t in range(0, 101, 5) for h in range(10, 101, 10)]
+    df = spark.createDataFrame(rows, "temp int, rain int, humidity int, freq double")
+    scored = trees.fit_pipeline(df, ["temp", "rain", "humidity"], trees.tree_regressor(3)).transform(df)
+    assert scored.where("prediction <> freq").count() == 0
+
+
+def test_linear_holdout_matches_numpy(spark, sf001):
+    rows = splits.keyed_split(FeedTables(spark, sf001).training, presets.CONDITION, 0.3).where("segment = 'overall'").toPandas()
+    x = np.column_stack([np.ones(len(rows)), rows[presets.LINEAR_FEATURES].to_numpy(float)])
+    y, train = rows["freq"].to_numpy(float), (rows["side"] == "train").to_numpy()
+    error = y - x @ np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+    found = {r.side: r for r in queries.segment_linear_holdout_experiment(spark, sf001).where("segment = 'overall'").collect()}
+    for side, mine in (("train", train), ("test", ~train)):
+        assert found[side].rows == mine.sum()
+        assert found[side].r2 == pytest.approx(1 - (error[mine] ** 2).mean() / y[mine].var(), abs=1e-6)
+
+
+def test_saved_classifier_predicts_the_same(spark, sf0001, scratch_dir):
+    run = OffenceClassifierRun(spark, sf0001)
+    save_model(run.model, f"{scratch_dir}/model")
+    conditions = run.counts.select(*presets.CONDITION).distinct()
+    again = PipelineModel.load(f"{scratch_dir}/model").transform(conditions).select(*presets.CONDITION, "prediction")
+    assert again.exceptAll(run.by_condition.select(*presets.CONDITION, "prediction")).count() == 0
