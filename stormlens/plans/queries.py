@@ -501,8 +501,8 @@ def response_curves(spark: SparkSession, folder: str) -> DataFrame:
     """One-variable least-squares curves of incident totals: quadratic in temperature, in
     ten-degree temperature bins and in humidity; a line for felony assault by temperature.
 
-    Fitted on about four fifths of the points; R^2 of these and of the points held out, null
-    where fewer than two different totals were held out.
+    The curves and ``r2`` come from all points. ``train_r2`` and ``test_r2`` are those of a second
+    fit on about four fifths of them, null where fewer than two different totals were held out.
     """
     counts = materialise(FeedTables(spark, folder).segment_frequency)
 
@@ -520,9 +520,11 @@ def response_curves(spark: SparkSession, folder: str) -> DataFrame:
         sides = regression.side_metrics(points.withColumn("prediction", model.prediction()), ["curve", "side"])
         scores = sides.groupBy("curve").agg(*[F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{c}")
                                               for side in ("train", "test") for c in ("rows", "r2")])
-        terms = model.coefficient_table(spark).groupBy("curve").agg(*[
+        whole = regression.fit_least_squares(points, features, "freq", ["curve"])
+        terms = whole.coefficient_table(spark).groupBy("curve").agg(*[
             F.max(F.when(F.col("term") == term, F.col("estimate"))).alias(name)
             for term, name in (("intercept", "intercept"), ("x", "slope"), ("x2", "slope2"))])
-        parts.append(terms.join(scores, "curve").select(
-            "curve", F.lit(len(features)).alias("degree"), "intercept", "slope", "slope2", "train_rows", "train_r2", "test_rows", "test_r2"))
+        parts.append(terms.join(whole.summary_table(spark), "curve").join(scores, "curve").select(
+            "curve", F.lit(len(features)).alias("degree"), "rows", "intercept", "slope", "slope2", "r2", "status",
+            "train_rows", "train_r2", "test_rows", "test_r2"))
     return parts[0].unionByName(parts[1])
