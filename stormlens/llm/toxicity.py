@@ -25,12 +25,20 @@ CLASSES = {word: name for name, words in (("insult", INSULTS), ("threat", THREAT
                                           ("negation", NEGATIONS), ("report", REPORTS)) for word in words}
 TRIGGERS = frozenset(INSULTS + THREATS)
 
+# Other languages form insults from a stem and many endings; such stems are learned from labels.
+STEM_LENGTHS = (4, 8)
+LEAST_FORMS = 8  # words with the stem that stand mostly in toxic texts
+FORMS_SHARE = 0.6  # of all words with the stem
+MOST_STEMS = 1000
+STEM_LABELS = 200_000  # labelled texts, at the most, from which stems are learned
+COMMON_FORMS = 200  # words per form: forms that are rarer in a text stand there by chance
+
 WORD = regex.compile(r"[\p{L}\p{M}]+(?:['’]\p{L}+)?")
 CLAUSE = regex.compile(r"[^.!?;:\n]+")
 
 # A transducer maps (state, word class) to (next state, weight of the match that ends there).
 # Pairs that are not listed keep the state with weight 1. All start in state 0.
-INSULT = {(0, "insult"): (0, 1.0)}
+INSULT = {(0, "insult"): (0, 1.0), (0, "form"): (0, 0.4)}  # one learned form alone proves little
 THREAT = {(0, "threat"): (1, 0.0), (1, "target"): (0, 1.5)}  # "kill" alone threatens nobody
 TARGET = {(0, "target"): (1, 1.0), (1, "insult"): (1, 1.5)}
 NEGATION = {(0, "negation"): (1, 1.0), (1, "insult"): (0, 0.1), (1, "threat"): (0, 0.1), (1, "other"): (2, 1.0),
@@ -49,39 +57,69 @@ def grammar() -> dict[tuple, tuple]:
 
     Insults and completed threats start a match; target, negation and report scale its weight.
     """
-    names = ("insult", "threat", "target", "negation", "report", "other")
+    names = ("insult", "form", "threat", "target", "negation", "report", "other")
     table = {}
     for state in product(range(1), range(2), range(2), range(4), range(2)):
         for name in names:
             steps = [t.get((s, name), (s, 1.0)) for t, s in zip((INSULT, THREAT, TARGET, NEGATION, REPORT), state)]
-            insult = steps[0][1] if name == "insult" else 0.0
+            insult = steps[0][1] if name in ("insult", "form") else 0.0
             threat = steps[1][1] if (state[1], name) == (1, "target") else 0.0
             table[state, name] = (tuple(s for s, _ in steps), (insult + threat) * math.prod(w for _, w in steps[2:]))
     return table
 
 
-def clause_weight(words: list[str]) -> float:
-    """The summed weight of all matches in a clause of lower-case words."""
+def clause_weight(words: list[str], forms: frozenset[str] = frozenset()) -> float:
+    """The summed weight of all matches in a clause of lower-case words; ``forms`` are insults too."""
     table, state, total = grammar(), (0, 0, 0, 0, 0), 0.0
     for word in words:
-        state, weight = table[state, CLASSES.get(word, "other")]
+        state, weight = table[state, CLASSES.get(word) or ("form" if word in forms else "other")]
         total += weight
     return total
 
 
-def matched_clauses(text: str) -> list[tuple[str, float]]:
+def insulting_forms(words: list[str], stems: tuple[str, ...]) -> frozenset[str]:
+    """The ``words`` of a text that continue one of ``stems``; none if they are rare in it."""
+    heads = {stem[:STEM_LENGTHS[0]] for stem in stems}
+    forms = frozenset(w for w in set(words) if w[:STEM_LENGTHS[0]] in heads and w.startswith(stems) and w not in stems)
+    return forms if forms and sum(w in forms for w in words) * COMMON_FORMS >= len(words) else frozenset()
+
+
+def matched_clauses(text: str, stems: tuple[str, ...] = ()) -> list[tuple[str, float]]:
     """The clauses of ``text`` that the grammar matches, with their weights."""
-    if TRIGGERS.isdisjoint(WORD.findall(text.lower())):
+    words = WORD.findall(text.lower())
+    forms = insulting_forms(words, stems)
+    if not forms and TRIGGERS.isdisjoint(words):
         return []
-    weighed = ((c, clause_weight(WORD.findall(c.lower().replace("’", "'")))) for c in CLAUSE.findall(text))
+    weighed = ((c, clause_weight(WORD.findall(c.lower().replace("’", "'")), forms)) for c in CLAUSE.findall(text))
     return [(clause.strip(), weight) for clause, weight in weighed if weight]
 
 
-def with_weight(docs: DataFrame) -> DataFrame:
+def insult_stems(labelled: DataFrame) -> tuple[str, ...]:
+    """Word beginnings that mark toxic texts among ``labelled`` (text, toxic).
+
+    Most words with such a stem, and no fewer than LEAST_FORMS, stand mostly in toxic texts.
+    Copies of a text add no new words, so they make no stem. Of stems that continue each other
+    the shortest is returned.
+    """
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    words = (labelled.select("toxic", F.explode(found).alias("word")).where(F.length("word") > STEM_LENGTHS[0])
+             .groupBy("word").agg((F.avg("toxic") > 0.5).cast("int").alias("toxic")))
+    lengths = F.sequence(F.lit(STEM_LENGTHS[0]), F.least(F.lit(STEM_LENGTHS[1]), F.length("word") - 1))
+    stems = (words.select("toxic", F.explode(F.transform(lengths, lambda k: F.left("word", k))).alias("stem"))
+             .groupBy("stem").agg(F.sum("toxic").alias("forms"), F.count("*").alias("words"))
+             .where((F.col("forms") >= LEAST_FORMS) & (F.col("forms") >= FORMS_SHARE * F.col("words"))))
+    shortest = []
+    for r in sorted(stems.orderBy(F.desc("forms"), "stem").limit(MOST_STEMS).collect(), key=lambda r: (len(r.stem), r.stem)):
+        if not r.stem.startswith(tuple(shortest)):
+            shortest.append(r.stem)
+    return tuple(shortest)
+
+
+def with_weight(docs: DataFrame, stems: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with the columns weight (sum over matched clauses) and level (0 to 4)."""
     def weigh(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([sum(w for _, w in matched_clauses(text.as_py() or "")) for text in column], pa.float64())
+            yield pa.array([sum(w for _, w in matched_clauses(text.as_py() or "", stems)) for text in column], pa.float64())
 
     rows = docs.select(F.struct("*").alias("row"), F.arrow_udf(weigh, "double")("text").alias("weight"))
     level = (F.when(F.col("weight") == 0, 0).when(F.col("weight") < 0.75, 1).when(F.col("weight") < 2, 2)
@@ -105,13 +143,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score ``docs`` (doc_id, held_out, text) after learning from ``labels`` (doc_id, toxic).
 
     Returns doc_id, held_out, score, predicted, weight. Labels of held-out documents are not
-    used. Only five numbers are learned: the toxic share at each level of matched weight, so a
-    matched clause decides and not single words. Each text is read once; labels meet the weights,
-    not the texts. A null or empty text matches nothing. Rows
-    pass one by one, repeated or not. Without labels the prior shares hold.
+    used. Two things are learned: stems of insults that the word lists lack, from STEM_LABELS
+    labelled texts at the most, and the toxic share at each level of matched weight, from all
+    labels. A null or empty text matches nothing. Rows pass one by one, repeated or not. Without
+    labels the word lists and prior shares hold.
     """
-    weighed = stored(with_weight(docs.select("doc_id", "held_out", "text")).drop("text"), "clause-weights")
     learned = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = learned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(STEM_LABELS)
+    stems = insult_stems(docs.where("NOT held_out").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+    weighed = stored(with_weight(docs.select("doc_id", "held_out", "text"), stems).drop("text"), "clause-weights")
     scores = level_scores(weighed.where("NOT held_out").select("doc_id", "level").join(learned, "doc_id"))
     score = F.element_at(F.array(*map(F.lit, scores)), F.col("level") + 1)
     return (weighed.withColumn("score", score)

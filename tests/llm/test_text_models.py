@@ -14,7 +14,7 @@ from stormlens.llm import language_model, word_hashes
 from stormlens.llm.decontamination import benchmark_matches, without_benchmark
 from stormlens.llm.language import held_out, in_a_language, language_prototypes, with_language
 from stormlens.llm.token_counts import token_counts
-from stormlens.llm.toxicity import matched_clauses, toxicity_scores
+from stormlens.llm.toxicity import insult_stems, matched_clauses, toxicity_scores
 
 DOCS = "doc_id long, text string"
 
@@ -85,6 +85,25 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity_scores(rows.limit(0), labels.limit(0)).count() == 0
 
 
+def test_insults_of_other_languages_are_learned_as_stems(spark):
+    # Made-up words: toxic texts hold forms of one stem, each text its own.
+    draw = random.Random(4)
+    endings = [a + b for a in "bdfglmnr" for b in "aeiou"]
+
+    def text(toxic):
+        words = ["".join(draw.choices(endings, k=3)) for _ in range(40)]
+        return " ".join(words + ["zwork" + draw.choice(endings) for _ in range(3 * toxic)])
+
+    docs = [(k, text(k % 4 == 0)) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id long, toxic int")
+    rows = spark.createDataFrame(docs, DOCS).withColumn("held_out", held_out(0, 5))
+    assert insult_stems(rows.join(labels, "doc_id")) == ("zwor",)
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in toxicity_scores(rows, labels).collect())
+    copies = spark.createDataFrame([("once upon a time there was a zworka", 1)] * 50, "text string, toxic int")
+    assert insult_stems(copies) == insult_stems(copies.limit(0)) == ()
+    assert matched_clauses("calm words " * 200 + "zworka", ("zwor",)) == []  # one in a long text is chance
+
+
 ITEM = "A farmer sells 12 apples to Maria for 3 dollars each and keeps 5 apples for himself. How much money does Maria pay?"
 
 
