@@ -29,6 +29,7 @@ TRIGGERS = frozenset(INSULTS + THREATS)
 STEM_LENGTHS = (4, 8)
 LEAST_FORMS = 8  # words with the stem that stand mostly in toxic texts
 FORMS_SHARE = 0.6  # of all words with the stem
+LEAST_DEVIATIONS = 6  # by which these words exceed what chance would give, in standard deviations
 MOST_STEMS = 1000
 STEM_LABELS = 200_000  # labelled texts, at the most, from which stems are learned
 COMMON_FORMS = 200  # words per form: forms that are rarer in a text stand there by chance
@@ -97,17 +98,21 @@ def matched_clauses(text: str, stems: tuple[str, ...] = ()) -> list[tuple[str, f
 def insult_stems(labelled: DataFrame) -> tuple[str, ...]:
     """Word beginnings that mark toxic texts among ``labelled`` (text, toxic).
 
-    Most words with such a stem, and no fewer than LEAST_FORMS, stand mostly in toxic texts.
+    Most words with such a stem, and no fewer than LEAST_FORMS, stand mostly in toxic texts, far
+    more than among all words.
     Copies of a text add no new words, so they make no stem. Of stems that continue each other
     the shortest is returned.
     """
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
-    words = (labelled.select("toxic", F.explode(found).alias("word")).where(F.length("word") > STEM_LENGTHS[0])
-             .groupBy("word").agg((F.avg("toxic") > 0.5).cast("int").alias("toxic")))
+    words = stored(labelled.select("toxic", F.explode(found).alias("word")).where(F.length("word") > STEM_LENGTHS[0])
+                   .groupBy("word").agg((F.avg("toxic") > 0.5).cast("int").alias("toxic")), "labelled-words")
+    share = words.agg(F.avg("toxic")).first()[0] or 0.0
+    chance = F.col("words") * share + LEAST_DEVIATIONS * F.sqrt(F.col("words") * share * (1 - share))
     lengths = F.sequence(F.lit(STEM_LENGTHS[0]), F.least(F.lit(STEM_LENGTHS[1]), F.length("word") - 1))
     stems = (words.select("toxic", F.explode(F.transform(lengths, lambda k: F.left("word", k))).alias("stem"))
              .groupBy("stem").agg(F.sum("toxic").alias("forms"), F.count("*").alias("words"))
-             .where((F.col("forms") >= LEAST_FORMS) & (F.col("forms") >= FORMS_SHARE * F.col("words"))))
+             .where((F.col("forms") >= LEAST_FORMS) & (F.col("forms") >= FORMS_SHARE * F.col("words"))
+                    & (F.col("forms") > chance)))
     shortest = []
     for r in sorted(stems.orderBy(F.desc("forms"), "stem").limit(MOST_STEMS).collect(), key=lambda r: (len(r.stem), r.stem)):
         if not r.stem.startswith(tuple(shortest)):
