@@ -16,6 +16,7 @@ from stormlens.session import stored
 # How byte-level BPE cuts a text before merging: contractions, words, numbers, signs, spaces.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 COMMON_PRE_TOKENS = 1 << 18
+COMMON_LENGTH = 64  # characters; longer pre-tokens are always joined, which bounds the broadcast table
 FLUSH_PRE_TOKENS = 500_000
 TOKEN_LIMIT = 1024
 
@@ -65,10 +66,11 @@ def pre_token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _common(pieces: DataFrame, most: int) -> dict[str, int]:
-    """The lengths of the most frequent pre-tokens, ``most`` at the most.
+    """The token counts of the most frequent pre-tokens of ordinary length, ``most`` at the most.
 
     A histogram of frequencies (a few hundred rows) tells from which frequency on they fit.
     """
+    pieces = pieces.where(F.length("piece") <= COMMON_LENGTH)
     level = F.floor(F.log2("n") * 8)
     fit, least = 0, None
     for r in pieces.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
