@@ -113,6 +113,16 @@ def test_lines_of_most_pages_of_a_site_go(spark):
     assert without_boilerplate(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_lines_of_each_template_of_a_large_site_go(spark):
+    def lines(k):  # twelve templates; one page in ten has a line of one common word
+        return [f"Footer of all pages in section {k % 12}", f"the own text of page number {k}"] + ["the"] * (k % 10 == 0)
+
+    copied = ["An article that has six addresses", "and its second and last line"]
+    pages = [(k, "a.example", lines(k)) for k in range(3000)] + [(k, "a.example", copied) for k in range(3000, 3006)]
+    found = {r.page_id: r.text for r in without_boilerplate(spark.createDataFrame(pages, "page_id long, host string, lines array<string>")).collect()}
+    assert found == {k: "\n".join(own[1:] if k < 3000 else own) for k, _, own in pages}
+
+
 def test_page_lines_leave_out_markup(spark):
     html = '<html><style>p{}</style><script>var t="</p>";</script><h1>Title</h1><p>One <b>two</b><br>three<!-- <p>no -->\n</p>1 < 2</html>'
     row = spark.createDataFrame([(html,), (None,)], "html string").select(page_lines(F.col("html"))).collect()
