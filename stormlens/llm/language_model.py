@@ -9,50 +9,68 @@ import uuid
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stormlens.llm.language import held_out
 from stormlens.llm.word_hashes import mixed, texts, word_hashes
 from stormlens.session import scratch_folder, stored
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-LEAST_PAIRS = 2  # a pair seen once adds to its context's discounts but is not stored itself
 FLUSH_TOKENS = 2_000_000
+HELD_PAIRS = 3_000_000
 SHARD_ROWS = 1_000_000
 PART_TOKENS = 500_000
 
 
 def _pair_key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mixed(contexts * np.uint64(0x9E3779B97F4A7C15) + words)
+    """A hash per pair. Its upper half takes shifts only, so that ``_pair_shard`` can tell it in Spark."""
+    upper = (contexts >> np.uint64(8)) ^ (words >> np.uint64(24))
+    return (upper << np.uint64(32)) | (mixed(contexts * np.uint64(0x9E3779B97F4A7C15) + words) & np.uint64(0xFFFFFFFF))
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """(context, word, n) for each pair of successive words, with begin and end marks.
+def _pair_shard(shards: int) -> Column:
+    """Which of ``shards`` (a power of two) equal ranges of ``_pair_key`` a row's pair falls into."""
+    upper = F.shiftright("context", 8).bitwiseXOR(F.shiftright("word", 24)).bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.shiftright(upper, 33 - shards.bit_length()).cast("int")
 
-    Tasks count pairs before they shuffle them, so a frequent pair is one row per task.
+
+def _summed(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once, with the sum of its counts."""
+    keys = _pair_key(contexts, words)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return contexts[order[starts]], words[order[starts]], np.add.reduceat(n[order], starts)
+
+
+def pair_counts(docs: DataFrame, shards: int) -> DataFrame:
+    """(shard, context, word, n) for each pair of successive words, with begin and end marks.
+
+    Tasks count pairs before they shuffle them, so a frequent pair is one row per task. All
+    pairs of a shard, a range of hashes, are in one partition.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            contexts, words = np.concatenate([c for c, _ in held]), np.concatenate([w for _, w in held])
-            _, first, n = np.unique(_pair_key(contexts, words), return_index=True, return_counts=True)
-            order = np.argsort(contexts[first])
-            return pa.record_batch([contexts[first][order].view(np.int64), words[first][order].view(np.int64), n[order]],
-                                   ["context", "word", "n"])
-
-        held, tokens = [], 0
+        def sent(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            order = np.argsort(contexts)  # equal contexts side by side compress
+            return pa.record_batch([contexts[order].view(np.int64), words[order].view(np.int64), n[order]], ["context", "word", "n"])
+
+        held, tokens, counted = [], 0, None
         for batch in batches:
             for text in texts(batch.column("text")):
                 words = np.append(word_hashes(text), END)
-                held.append((np.append(BEGIN, words[:-1]), words))
+                held.append((np.append(BEGIN, words[:-1]), words, np.ones(len(words), np.int64)))
                 tokens += len(words)
                 if tokens >= FLUSH_TOKENS:
-                    yield counted()
+                    counted = _summed(*map(np.concatenate, zip(*held, *([counted] if counted else []))))
                     held, tokens = [], 0
-        if held:
-            yield counted()
+                    if len(counted[0]) >= HELD_PAIRS:
+                        yield sent(*counted)
+                        counted = None
+        if held or counted:
+            yield sent(*_summed(*map(np.concatenate, zip(*held, *([counted] if counted else [])))))
 
     return (docs.select("text").mapInArrow(count, "context long, word long, n long")
-            .groupBy("context", "word").agg(F.sum("n").alias("n")))
+            .withColumn("shard", _pair_shard(shards)).repartitionById(shards, "shard")
+            .groupBy("shard", "context", "word").agg(F.sum("n").alias("n")))
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -68,6 +86,7 @@ class LanguageModel:
 
     There is a set of arrays for words, contexts and pairs each. Shards hold equal ranges of
     hashes, sorted. Workers map them into memory, so executors on a machine share one copy.
+    Pairs, by far the most, have one value only: their count.
     """
 
     def __init__(self, tokens: int, distinct: int, pairs: int, pair_discounts: np.ndarray, word_discounts: np.ndarray,
@@ -77,7 +96,7 @@ class LanguageModel:
         self.files = files
 
     def find(self, kind: str, keys: np.ndarray) -> np.ndarray:
-        """Two values per key, 0 where the model has none."""
+        """Two values per key (for pairs the second is 0), 0 where the model has none."""
         shards = self.files[kind]
         found = np.zeros((2, len(keys)))
         distinct, at = np.unique(keys, return_inverse=True)
@@ -85,10 +104,11 @@ class LanguageModel:
         edges = np.searchsorted(distinct >> np.uint64(32), np.arange(len(shards) + 1, dtype=np.uint64) * np.uint64((1 << 32) // len(shards)))
         for shard, start, stop in zip(shards, edges, edges[1:]):
             if shard and start < stop:
-                known, first, second = (_mapped(f"{shard}-{part}.npy") for part in ("keys", "first", "second"))
+                known, *facts = (_mapped(f"{shard}-{part}.npy") for part in ("keys", "first", "second")[:2 if kind == "pairs" else 3])
                 place = np.minimum(np.searchsorted(known, distinct[start:stop]), len(known) - 1)
                 hit = known[place] == distinct[start:stop]
-                values[0, start:stop], values[1, start:stop] = first[place] * hit, second[place] * hit
+                for row, fact in zip(values, facts):
+                    row[start:stop] = fact[place] * hit
         np.take(values, at, axis=1, out=found)
         return found
 
@@ -122,16 +142,19 @@ def _mapped(address: str) -> np.ndarray:
 def train(docs: DataFrame) -> LanguageModel:
     """Count word pairs of ``docs`` (text) in Spark and store the model as sorted hash arrays."""
     spark = docs.sparkSession
-    pairs = pair_counts(docs)
+    folder = scratch_folder(spark, "language-model")
+    shards = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    pairs = pair_counts(docs, shards)
     ones = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    # One table from one shuffle of the pairs: words, contexts and repeated pairs.
+    # One table from one shuffle of the pairs: words, contexts and the places of the pairs' arrays.
     words = pairs.groupBy("word").agg(F.sum("n").alias("a"), F.count("*").alias("b"))
     contexts = pairs.groupBy("context").agg(F.sum("n").alias("a"), *ones, F.count("*").alias("b"))
     none = [F.lit(0).cast("long").alias(f"n{k}") for k in (1, 2, 3, 4)]
+    nowhere = F.lit(None).cast("string").alias("address")
     facts = stored(
-        words.select(F.lit("words").alias("kind"), F.lit(0).cast("long").alias("context"), "word", "a", "b", *none)
-        .union(contexts.select(F.lit("contexts"), "context", F.lit(0).cast("long"), "a", "b", "n1", "n2", "n3", "n4"))
-        .union(pairs.where(F.col("n") >= LEAST_PAIRS).select(F.lit("pairs"), "context", "word", "n", F.lit(0).cast("long"), *none)),
+        words.select(F.lit("words").alias("kind"), F.col("word").alias("key"), "a", "b", *none, nowhere)
+        .union(contexts.select(F.lit("contexts"), "context", "a", "b", "n1", "n2", "n3", "n4", nowhere))
+        .union(_write_pairs(pairs, folder).select(F.lit("pairs"), "shard", F.lit(0), F.lit(0), *none, "address")),
         "pair-facts")
 
     counted = facts.where("kind = 'words'").agg(
@@ -142,49 +165,69 @@ def train(docs: DataFrame) -> LanguageModel:
     more = counted.distinct - counted.n1 - counted.n2
     unseen = float(word_discounts @ [0, counted.n1, counted.n2, more]) / max(counted.pairs or 0, 1)
 
-    # The share of a context's mass that its stored pairs keep after discounting.
-    repeated = F.col("a") - F.col("n1")
-    taken = pair_discounts[2] * F.col("n2") + pair_discounts[3] * (F.col("b") - F.col("n1") - F.col("n2"))
-    rows = facts.where("kind <> 'contexts' OR b > n1").select(
-        "kind", "context", "word", F.col("a").cast("double").alias("first"),
-        F.when(F.col("kind") == "contexts", (repeated - taken) / F.col("a")).otherwise(F.col("b")).cast("double").alias("second"))
-    files = _write_arrays(rows, scratch_folder(spark, "language-model"))
+    # The share of a context's mass that its pairs keep after discounting.
+    taken = (pair_discounts[1] * F.col("n1") + pair_discounts[2] * F.col("n2")
+             + pair_discounts[3] * (F.col("b") - F.col("n1") - F.col("n2")))
+    rows = facts.where("kind <> 'pairs'").select(
+        "kind", "key", F.col("a").cast("double").alias("first"),
+        F.when(F.col("kind") == "contexts", (F.col("a") - taken) / F.col("a")).otherwise(F.col("b")).cast("double").alias("second"))
+    files = _write_arrays(rows, folder) | {"pairs": [None] * shards}
+    for r in facts.where("kind = 'pairs'").select("key", "address").collect():
+        files["pairs"][r.key] = r.address
     return LanguageModel(counted.tokens or 0, counted.distinct, counted.pairs or 0, pair_discounts, word_discounts, unseen, files)
 
 
+def _save(address: str, keys: np.ndarray, **facts: np.ndarray) -> None:
+    """Write a shard's keys, sorted, and what belongs to them as one array each."""
+    files, path = FileSystem.from_uri(address)
+    files.create_dir(os.path.dirname(path))
+    order = np.argsort(keys)
+    for part, values in {"keys": keys, **facts}.items():
+        with files.open_output_stream(f"{path}-{part}.npy") as out:
+            np.save(out, values[order])
+
+
+def _write_pairs(pairs: DataFrame, folder: str) -> DataFrame:
+    """Write each partition's pairs as sorted arrays, where they are; (shard, address) of each shard."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shards = [], set()
+        for batch in batches:
+            if batch.num_rows:
+                context, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
+                n = np.minimum(batch.column("n").to_numpy(), 0xFFFFFFFF).astype(np.uint32)
+                held.append((_pair_key(context, word), n))
+                shards.update(batch.column("shard").unique().to_pylist())
+        if held:
+            address = f"{folder}/pairs-{min(shards)}-{uuid.uuid4().hex}"  # a repeated task writes files of its own
+            keys, n = map(np.concatenate, zip(*held))
+            _save(address, keys, first=n)
+            yield pa.record_batch([pa.array(sorted(shards), pa.int64()), pa.array([address] * len(shards))], ["shard", "address"])
+
+    return pairs.mapInArrow(write, "shard long, address string")
+
+
 def _write_arrays(rows: DataFrame, folder: str) -> dict[str, list[str | None]]:
-    """Write (kind, context, word, first, second) as sorted arrays; the shards of each kind."""
+    """Write (kind, key, first, second) as sorted arrays; the shards of each kind."""
     sizes = {r.kind: 1 << max(0, (r["count"] - 1) // SHARD_ROWS).bit_length() for r in rows.groupBy("kind").count().collect()}
 
-    def key(batch: pa.RecordBatch, kind: str) -> np.ndarray:
-        context, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
-        return {"words": word, "contexts": context}.get(kind) if kind != "pairs" else _pair_key(context, word)
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind, shards in sizes.items():
                 part = batch.filter(pa.compute.equal(batch.column("kind"), kind))
                 if part.num_rows:
-                    keys = key(part, kind)
-                    shard = (keys >> np.uint64(32)) // np.uint64((1 << 32) // shards)
-                    yield pa.record_batch([part.column("kind"), pa.array(shard.astype(np.int32)), pa.array(keys.view(np.int64)),
+                    shard = (part.column("key").to_numpy().view(np.uint64) >> np.uint64(32)) // np.uint64((1 << 32) // shards)
+                    yield pa.record_batch([part.column("kind"), pa.array(shard.astype(np.int32)), part.column("key"),
                                            part.column("first"), part.column("second")], ["kind", "shard", "key", "first", "second"])
 
     def write(group: tuple, table: pa.Table) -> pa.Table:
         kind, shard = group[0].as_py(), group[1].as_py()
         address = f"{folder}/{kind}-{shard}-{uuid.uuid4().hex}"  # a repeated task writes files of its own
-        files, path = FileSystem.from_uri(address)
-        files.create_dir(os.path.dirname(path))
-        keys = table["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        for part, values in (("keys", keys), ("first", table["first"].to_numpy()), ("second", table["second"].to_numpy())):
-            with files.open_output_stream(f"{path}-{part}.npy") as out:
-                np.save(out, values[order])
+        _save(address, table["key"].to_numpy().view(np.uint64), first=table["first"].to_numpy(), second=table["second"].to_numpy())
         return pa.table({"kind": [kind], "shard": pa.array([shard], pa.int32()), "address": [address]})
 
-    written = (rows.mapInArrow(keyed, "kind string, shard int, key long, first double, second double")
+    written = (rows.mapInArrow(placed, "kind string, shard int, key long, first double, second double")
                .groupBy("kind", "shard").applyInArrow(write, "kind string, shard int, address string").collect())
-    files = {kind: [None] * sizes.get(kind, 1) for kind in ("words", "contexts", "pairs")}
+    files = {kind: [None] * sizes.get(kind, 1) for kind in ("words", "contexts")}
     for r in written:
         files[r.kind][r.shard] = r.address
     return files

@@ -142,7 +142,7 @@ def test_token_counts_equal_the_tokenizer(spark, common):
 
 
 def kneser_ney(texts):
-    """log10 probability of a text under pair counts, word by word; singles are not stored."""
+    """log10 probability of a text under pair counts, word by word."""
     pairs = Counter()
     for text in texts:
         words = ["<s>", *text.lower().split(), "</s>"]
@@ -165,7 +165,7 @@ def kneser_ney(texts):
 
     def probability(h, w):
         lower = (before[w] - low[min(before[w], 3)]) / len(pairs) + unseen / (len(total) + 1)
-        kept = {x: n - high[min(n, 3)] for x, n in follow[h].items() if n >= 2}
+        kept = {x: n - high[min(n, 3)] for x, n in follow[h].items()}
         mass = sum(follow[h].values()) or 1
         return kept.get(w, 0) / mass + (1 - sum(kept.values()) / mass) * lower
 
@@ -189,6 +189,22 @@ def test_language_model_equals_a_plain_one(spark, monkeypatch):
         assert r.base_score == pytest.approx(sum(math.log10((total[w] + 0.5) / (tokens + 0.5 * (len(total) + 1))) for w in words[1:]))
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([("red fox",), ("red hen",), ("old fox",), ("old hen",), ("old cow",)], "text string")
+    asked = spark.createDataFrame([(1, "red hen"), (2, "red cow")], DOCS).withColumn("held_out", F.lit(True))
+    score = {r.doc_id: r.score for r in language_model.with_scores(asked, language_model.train(docs)).collect()}
+    assert score[1] > score[2] + 0.3  # "red hen" was read once, "red cow" never
+
+
+def test_tasks_add_up_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FLUSH_TOKENS", 5)
+    docs = spark.createDataFrame([("a b a b",), ("b a",), (None,), ("a b",)] * 9, "text string").coalesce(1)
+    for held in (1, 4, 1000):
+        monkeypatch.setattr(language_model, "HELD_PAIRS", held)
+        rows = language_model.pair_counts(docs, 4).collect()
+        assert sorted(r.n for r in rows) == sorted(9 * n for n in (3, 2, 2, 2, 1, 1, 1))
+
+
 def test_language_model_of_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], DOCS).withColumn("held_out", F.lit(False))
     row = language_model.with_scores(docs, language_model.train(docs.limit(0))).first()
