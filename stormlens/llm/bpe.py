@@ -1,12 +1,12 @@
 """Encode texts with a byte-pair tokenizer and decode them again, exactly as its merges would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 import json
 import os
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -14,9 +14,10 @@ import regex
 from tokenizers import Tokenizer
 
 KEPT_LENGTH = 64  # characters; longer stretches of text are encoded anew each time
-KEPT_WORDS = 1 << 19
-KEPT_PAIRS = 1 << 20
-BATCH_TOKENS = 1 << 22
+KEPT_TEXTS = 1 << 18
+KEPT_PAIRS = 1 << 18
+BATCH_TOKENS = 1 << 20
+LATEST = 1 << 31
 WORD_END = "</w>"
 LAST = 0x10000  # added to the code of a word's last symbol, as tokens that end a word differ from others
 
@@ -36,90 +37,97 @@ class Encoder:
         if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END or cutting[0].get("behavior") != "Removed":
             raise ValueError("only byte-pair tokenizers with word ends that drop white space are supported")
         self.normalize, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")" if special else "(?!)")
-        self.special_ids = special
-
-        # Symbols are byte characters; a token is the string of its symbols.
-        self.ids = {_with_last(t): k for t, k in model["vocab"].items() if t not in special}
-        self.texts = {k: t for t, k in self.ids.items()}
-        self.lengths = {k: len(t) for t, k in self.ids.items()}
-        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
-        self.ranks = {(_with_last(a), _with_last(b)): rank for rank, (a, b) in enumerate(pairs)}
-        self.fits = lru_cache(KEPT_PAIRS)(self._fits)
-        # Backwards, so that a match that ends at a place is a token that starts there.
+        self.ascii_words = regex.compile(cutting[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.special_ids = {t["content"]: t["id"] for t in settings["added_tokens"]}
+        special = map(regex.escape, sorted(self.special_ids, key=len, reverse=True))
+        self.special = regex.compile(f"({'|'.join(special)})" if self.special_ids else "(?!)")
+
+        ids = {_with_last(t): k for t, k in model["vocab"].items() if t not in self.special_ids}
+        pairs = [tuple(map(_with_last, pair if isinstance(pair, list) else pair.split(" "))) for pair in model["merges"]]
+        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        self.made = {a + b: (rank, a, b) for rank, (a, b) in enumerate(pairs)}
+        if len(self.made) < len(pairs):
+            raise ValueError("only vocabularies with one merge per token are supported")
+        parts = {text: self.made.get(text) for text in ids}
+        # No merging ends in a token whose parts would be merged otherwise.
+        self.ids = {text: ids[text] for text, made in parts.items() if not made or self._stay_apart(made[1], made[2], made[0])}
         self.automaton = ahocorasick.Automaton()
-        for text, k in self.ids.items():
-            if self._merged(text) == [text]:
-                self.automaton.add_word(text[::-1], k)
+        for text in self.ids:
+            self.automaton.add_word(text, text)
         self.automaton.make_automaton()
+        self.shorter = {text: next((text[:n] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), None) for text in self.ids}
+        self.fits = lru_cache(KEPT_PAIRS)(self._stay_apart)
         self.known, self.known_words = _Known(self._stretch), _Known(self.encode_word)
 
-    def __call__(self, text: str) -> list[int]:
+    def __call__(self, text: str) -> np.ndarray:
         parts = self.special.split(text)
-        found = self._ids(parts[0])
+        found = [self._ids(parts[0])]
         for mark, part in zip(parts[1::2], parts[2::2]):
-            found.append(self.special_ids[mark])
-            found += self._ids(part)
-        return found
+            found += [np.int32(self.special_ids[mark]).tobytes(), self._ids(part)]
+        return np.frombuffer(b"".join(found), np.int32)
 
-    def _ids(self, text: str) -> list[int]:
+    def _ids(self, text: str) -> bytes:
         # No token spans a space, so each stretch between spaces is encoded once.
-        return list(chain.from_iterable(map(self.known.__getitem__, text.split(" "))))
+        return b"".join(map(self.known.__getitem__, text.split(" ")))
 
-    def _stretch(self, text: str) -> list[int]:
-        found = []
-        for word, _ in self.cut(self.normalize(text)):
-            found += self.known_words[word]
-        return found
+    def _stretch(self, text: str) -> bytes:
+        if text.isascii() and text.isprintable():  # as the library does, whose calls are slow
+            return b"".join(map(self.known_words.__getitem__, self.ascii_words.findall(text.lower())))
+        return b"".join(self.known_words[word] for word, _ in self.cut(self.normalize(text)))
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         """The token ids of one word, given as one character per byte."""
         word = _with_last(word + WORD_END)
-        starting = [[] for _ in word]
-        for end, token in self.automaton.iter(word[::-1]):
-            starting[-1 - end].append(token)  # the longest comes first
-        path, at = [], 0
+        path, at, dead = [], 0, set()
+        token = self._longest(word, 0)
         while at < len(word):
-            while starting[at]:
-                token = starting[at].pop(0)
-                end = at + self.lengths[token]
-                if (end == len(word) or starting[end]) and (not path or self.fits(path[-1], token)):
-                    path.append(token)
-                    at = end
-                    break
+            while token and (path and not self.fits(path[-1], token) or dead and at + len(token) in dead):
+                token = self.shorter[token]
+            if token:
+                path.append(token)
+                at += len(token)
+                token = self._longest(word, at)
+            else:
+                dead.add(at)
+                token = path.pop()
+                at -= len(token)
+                token = self.shorter[token]
+        return np.array([self.ids[token] for token in path], np.int32).tobytes()
+
+    def _longest(self, word: str, at: int) -> str | None:
+        """The longest token that starts at a place, null at the end."""
+        return next(self.automaton.iter_long(word, at))[1] if at < len(word) else None
+
+    def _stay_apart(self, a: str, b: str, until: int = LATEST) -> bool:
+        """Whether no merge before rank ``until`` joins neighbours ``a`` and ``b`` or their parts.
+
+        Goes back in time: the token made last is replaced by its part at the border. Equal
+        merges happen from left to right.
+        """
+        until_a = until_b = until
+        while True:
+            rank = self.ranks.get((a, b), LATEST)
+            if rank < until_a and (rank < until_b or rank == until_b < until):
+                return False
+            made_a, made_b = self.made.get(a), self.made.get(b)
+            if not made_a and not made_b:
+                return True
+            if made_a and (not made_b or made_a[0] >= made_b[0]):
+                until_a, _, a = made_a
             else:
-                if not path:
-                    raise ValueError("the vocabulary lacks a symbol")
-                at -= self.lengths[path.pop()]
-        return path
-
-    def _fits(self, first: int, second: int) -> bool:
-        """Whether two tokens stay as they are when their joint text is merged."""
-        a, b = self.texts[first], self.texts[second]
-        return self._merged(a + b) == [a, b]
-
-    def _merged(self, text: str) -> list[str]:
-        """The merges as defined: the lowest rank first. Only for texts of one or two tokens."""
-        parts = list(text)
-        while len(parts) > 1:
-            rank, k = min((self.ranks.get(pair, len(self.ranks)), k) for k, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+                until_b, b, _ = made_b
 
 
 class _Known(dict):
     """Ids of short texts, computed when first asked for; emptied when full."""
 
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[str], bytes]):
         self.encode = encode
 
-    def __missing__(self, text: str) -> list[int]:
+    def __missing__(self, text: str) -> bytes:
         found = self.encode(text)
         if len(text) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= KEPT_TEXTS:
                 self.clear()
             self[text] = found
         return found
@@ -149,14 +157,15 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = _encoder(tokenizer)
         for batch in batches:
-            start, lengths, tokens = 0, [0], []
+            start, size, tokens = 0, 0, []
             for k, text in enumerate(batch.column("text"), 1):
-                tokens += encode_text(text.as_py() or "")
-                lengths.append(len(tokens))
-                if len(tokens) >= BATCH_TOKENS or k == len(batch):
-                    yield pa.record_batch([batch.column("doc_id")[start:k], pa.ListArray.from_arrays(
-                        pa.array(lengths, pa.int32()), pa.array(tokens, pa.int32()))], ["doc_id", "tokens"])
-                    start, lengths, tokens = k, [0], []
+                tokens.append(encode_text(text.as_py() or ""))
+                size += len(tokens[-1])
+                if size >= BATCH_TOKENS or k == len(batch):
+                    offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+                    yield pa.record_batch([batch.column("doc_id")[start:k], pa.ListArray.from_arrays(offsets, np.concatenate(tokens))],
+                                          ["doc_id", "tokens"])
+                    start, size, tokens = k, 0, []
 
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
