@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 import json
 import os
+import re
 
 import ahocorasick
 import numpy as np
@@ -16,7 +17,9 @@ from tokenizers import Tokenizer
 KEPT_LENGTH = 64  # characters; longer stretches of text are encoded anew each time
 KEPT_TEXTS = 1 << 18
 KEPT_PAIRS = 1 << 18
-BATCH_TOKENS = 1 << 20
+# Latin text that every version of Unicode treats alike and that normalisation leaves as it is.
+PLAIN = re.compile("[ -~\xa1-\u012f\u0131-\u017f]*")
+ROWS = 256  # texts handled at once; some are very long
 LATEST = 1 << 31
 WORD_END = "</w>"
 LAST = 0x10000  # added to the code of a word's last symbol, as tokens that end a word differ from others
@@ -37,7 +40,8 @@ class Encoder:
         if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END or cutting[0].get("behavior") != "Removed":
             raise ValueError("only byte-pair tokenizers with word ends that drop white space are supported")
         self.normalize, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        self.ascii_words = regex.compile(cutting[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.words = regex.compile(cutting[0]["pattern"]["Regex"])
+        self.symbols = {k: "".join(word for word, _ in self.cut(chr(k))) for k in range(0x180)}
         self.special_ids = {t["content"]: t["id"] for t in settings["added_tokens"]}
         special = map(regex.escape, sorted(self.special_ids, key=len, reverse=True))
         self.special = regex.compile(f"({'|'.join(special)})" if self.special_ids else "(?!)")
@@ -50,7 +54,7 @@ class Encoder:
             raise ValueError("only vocabularies with one merge per token are supported")
         parts = {text: self.made.get(text) for text in ids}
         # No merging ends in a token whose parts would be merged otherwise.
-        self.ids = {text: ids[text] for text, made in parts.items() if not made or self._stay_apart(made[1], made[2], made[0])}
+        self.ids = {text: np.int32(ids[text]).tobytes() for text, made in parts.items() if not made or self._stay_apart(made[1], made[2], made[0])}
         self.automaton = ahocorasick.Automaton()
         for text in self.ids:
             self.automaton.add_word(text, text)
@@ -71,32 +75,32 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, text.split(" ")))
 
     def _stretch(self, text: str) -> bytes:
-        if text.isascii() and text.isprintable():  # as the library does, whose calls are slow
-            return b"".join(map(self.known_words.__getitem__, self.ascii_words.findall(text.lower())))
-        return b"".join(self.known_words[word] for word, _ in self.cut(self.normalize(text)))
+        if PLAIN.fullmatch(text):  # as the library does, whose calls are slow
+            words = (word.translate(self.symbols) for word in self.words.findall(text.lower()))
+        else:
+            words = (word for word, _ in self.cut(self.normalize(text)))
+        return b"".join(map(self.known_words.__getitem__, words))
 
     def encode_word(self, word: str) -> bytes:
         """The token ids of one word, given as one character per byte."""
-        word = _with_last(word + WORD_END)
-        path, at, dead = [], 0, set()
-        token = self._longest(word, 0)
-        while at < len(word):
-            while token and (path and not self.fits(path[-1], token) or dead and at + len(token) in dead):
-                token = self.shorter[token]
+        word = word[:-1] + chr(ord(word[-1]) + LAST)
+        longest, shorter, fits = self.automaton.iter_long, self.shorter, self.fits
+        path, at, last, dead = [], 0, len(word), set()
+        token = next(longest(word))[1]
+        while True:
+            while token and (path and not fits(path[-1], token) or dead and at + len(token) in dead):
+                token = shorter[token]
             if token:
                 path.append(token)
                 at += len(token)
-                token = self._longest(word, at)
+                if at == last:
+                    return b"".join([self.ids[token] for token in path])
+                token = next(longest(word, at))[1]
             else:
                 dead.add(at)
                 token = path.pop()
                 at -= len(token)
-                token = self.shorter[token]
-        return np.array([self.ids[token] for token in path], np.int32).tobytes()
-
-    def _longest(self, word: str, at: int) -> str | None:
-        """The longest token that starts at a place, null at the end."""
-        return next(self.automaton.iter_long(word, at))[1] if at < len(word) else None
+                token = shorter[token]
 
     def _stay_apart(self, a: str, b: str, until: int = LATEST) -> bool:
         """Whether no merge before rank ``until`` joins neighbours ``a`` and ``b`` or their parts.
@@ -119,15 +123,18 @@ class Encoder:
 
 
 class _Known(dict):
-    """Ids of short texts, computed when first asked for; emptied when full."""
+    """Ids of short texts, computed when first asked for. When full, only texts still in use stay."""
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, text: str) -> bytes:
-        found = self.encode(text)
+        found = self.older.get(text)
+        if found is None:
+            found = self.encode(text)
         if len(text) <= KEPT_LENGTH:
             if len(self) >= KEPT_TEXTS:
+                self.older = dict(self)
                 self.clear()
             self[text] = found
         return found
@@ -157,15 +164,11 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = _encoder(tokenizer)
         for batch in batches:
-            start, size, tokens = 0, 0, []
-            for k, text in enumerate(batch.column("text"), 1):
-                tokens.append(encode_text(text.as_py() or ""))
-                size += len(tokens[-1])
-                if size >= BATCH_TOKENS or k == len(batch):
-                    offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
-                    yield pa.record_batch([batch.column("doc_id")[start:k], pa.ListArray.from_arrays(offsets, np.concatenate(tokens))],
-                                          ["doc_id", "tokens"])
-                    start, size, tokens = k, 0, []
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                tokens = [encode_text(text.as_py() or "") for text in part.column("text")]
+                offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+                yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(tokens))], ["doc_id", "tokens"])
 
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
@@ -187,13 +190,15 @@ def decoded(rows: DataFrame, tokenizer: str) -> DataFrame:
         by_id = {k: name for name, k in names.items()}
         table = pa.array([by_id.get(k) for k in range(max(by_id) + 1)], pa.string())
         for batch in batches:
-            texts = []
-            for tokens in batch.column("tokens"):
-                ids = tokens.values if tokens.is_valid else pa.array([], pa.int32())
-                known = ids.filter(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table))))
-                found = table.take(known).drop_null()
-                texts.append(pc.binary_join(pa.ListArray.from_arrays([0, len(found)], found), " ")[0].as_py())
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                tokens = part.column("tokens")
+                ids = tokens.flatten().to_numpy(zero_copy_only=False)
+                known = (ids >= 0) & (ids < len(table))
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(tokens), 0).to_pylist()])
+                offsets = np.append(0, np.cumsum(known, dtype=np.int32))[ends]
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), table.take(pa.array(ids[known]))), " ")
+                yield pa.record_batch([*part.columns, texts], [*part.schema.names, "text"])
 
     rows = rows.drop("text")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)

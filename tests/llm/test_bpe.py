@@ -21,7 +21,7 @@ def tokenizer():
 def test_made_up_words_encode_as_merged(tokenizer):
     encode, library, draw = Encoder(tokenizer), Tokenizer.from_str(tokenizer), random.Random(3)
     texts = ["".join(draw.choices(letters, k=draw.randrange(1, 60))) for letters in ("aeinrst", "abcdefghijklmnopqrstuvwxyz ", "ab .,'é\n<|>1") for _ in range(2000)]
-    assert [encode(text) for text in texts] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [encode(text).tolist() for text in texts] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_round_trip_of_odd_texts(spark, tokenizer):
