@@ -70,6 +70,13 @@ class Encoder:
             found += [np.int32(self.special_ids[mark]).tobytes(), self._ids(part)]
         return np.frombuffer(b"".join(found), np.int32)
 
+    def forget(self) -> None:
+        """Free what was kept of earlier texts; a worker may do other work next."""
+        self.fits.cache_clear()
+        for known in (self.known, self.known_words):
+            known.clear()
+            known.older = {}
+
     def _ids(self, text: str) -> bytes:
         # No token spans a space, so each stretch between spaces is encoded once.
         return b"".join(map(self.known.__getitem__, text.split(" ")))
@@ -169,6 +176,7 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
                 tokens = [encode_text(text.as_py() or "") for text in part.column("text")]
                 offsets = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
                 yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(tokens))], ["doc_id", "tokens"])
+        encode_text.forget()
 
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
