@@ -6,7 +6,7 @@ checked size allows; every count is aggregated per (slot, type) *before* the joi
 join input is bounded by slots x offence codes instead of by incidents.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from stormlens import presets
 from stormlens.operators.joins import bounded_broadcast
@@ -53,3 +53,41 @@ def join_coverage(incidents: DataFrame, observations: DataFrame) -> DataFrame:
             .withColumn("share", F.col("matched") / F.col("incidents"))
             .select(F.col("year").cast("int"), F.col("incidents").cast("long"),
                     F.col("matched").cast("long"), "share"))
+
+
+def _seconds(ts):
+    """Wall-clock seconds since 1970 of a timestamp without zone."""
+    return F.datediff(F.col(ts).cast("date"), F.lit("1970-01-01")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def latest_reading(incidents: DataFrame, readings: DataFrame, within_minutes: int = presets.ASOF_MINUTES,
+                   limit: int = presets.BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Every incident (with ``started``) and the last reading (``obs_ts`` and condition) made at or
+    before it, ``within_minutes`` at the most. Incidents without one stay, with nulls.
+
+    ``readings`` holds one row per time. Each reading is listed under every hour in which it can
+    be the latest, with the time of the next one. So an incident meets only readings of its own
+    hour, at most one of which fits: an equality join in which no incident is moved or sorted.
+    """
+    reading = readings.withColumn("from", _seconds("obs_ts"))
+    last_hour = F.floor((F.col("from") + within_minutes * 60) / 3600)
+    listed = reading.withColumn("hour", F.explode(F.sequence(F.floor(F.col("from") / 3600), last_hour)))
+    following = F.lead("from").over(Window.partitionBy("hour").orderBy("from"))
+    listed = listed.withColumn("until", F.least(F.coalesce(following - 1, F.lit(2 ** 62)), F.col("from") + within_minutes * 60))
+    at = F.col("at")
+    found = (incidents.withColumn("at", _seconds("started")).withColumn("hour", F.floor(at / 3600)).alias("i")
+             .join(bounded_broadcast(listed, limit).alias("r"),
+                   (F.col("i.hour") == F.col("r.hour")) & at.between(F.col("r.from"), F.col("r.until")), "left"))
+    return found.select("i.*", F.col("obs_ts").alias("observed"), F.floor((at - F.col("from")) / 60).cast("int").alias("age_minutes"),
+                        *presets.CONDITION).drop("at", "hour")
+
+
+def asof_coverage(matched: DataFrame, slot_coverage: DataFrame) -> DataFrame:
+    """Per year, incidents with a reading in their slot and with a latest reading.
+
+    ``matched`` comes from ``latest_reading``, ``slot_coverage`` from ``join_coverage``.
+    """
+    latest = matched.groupBy(F.year("started").alias("year")).agg(F.count("observed").alias("latest_matched"))
+    return slot_coverage.join(latest, "year", "left").select(
+        "year", "incidents", "matched", F.coalesce("latest_matched", F.lit(0)).alias("latest_matched"),
+        "share", (F.coalesce("latest_matched", F.lit(0)) / F.col("incidents")).alias("latest_share"))

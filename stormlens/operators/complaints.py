@@ -135,6 +135,14 @@ def drop_malformed_incidents(raw: DataFrame, years=None) -> DataFrame:
     return with_incident_slot(shaped, well_formed=True, only_valid=True)
 
 
+def started_incidents(raw: DataFrame, years=None) -> DataFrame:
+    """(cmplnt_num, label, started) of every eligible line with a valid start, to the minute."""
+    time = complaint_time("cmplnt_fr_tm", checked=True)
+    date = F.col("slot_date")  # the start date: no rollover here
+    started = F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), time["hour"], time["minute"], F.lit(0))
+    return drop_malformed_incidents(raw, years).select("cmplnt_num", F.col("ofns_desc").alias("label"), started.alias("started"))
+
+
 def filter_categories(df: DataFrame, values, col: str = "label") -> DataFrame:
     """Keep rows whose category (a label or a code) is one of ``values``."""
     return df.where(F.col(col).isin(list(values)))

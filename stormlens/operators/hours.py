@@ -4,7 +4,7 @@ An hour is a complete observation of the modelling years. There are about 8,800
 tables here are bounded by time; incidents are counted per slot before they meet the hours.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from stormlens import presets
 from stormlens.functions.numbers import bucket
@@ -38,6 +38,38 @@ def condition_totals(hourly: DataFrame, segments=presets.SEGMENTS) -> DataFrame:
     return by_segment(hourly.groupBy(*COND).agg(F.count("*").alias("hours"), *[F.sum(s).alias(s) for s in segments]), segments)
 
 
+def reliable_rates(hourly: DataFrame, segments=presets.SEGMENTS) -> DataFrame:
+    """Incidents per hour of each (segment, condition), shrunk towards the segment's mean rate.
+
+    The shrinkage is that of a linear empirical Bayes estimate: the fewer hours a condition was
+    seen and the more hours of one condition differ among themselves, the closer it comes to the
+    mean. Where conditions differ no more than chance makes them, all get the mean.
+    """
+    def squares(segment: str):
+        return F.sum(F.col(segment).cast("double") ** 2).alias(f"{segment}_squares")
+
+    wide = hourly.groupBy(*COND).agg(F.count("*").alias("hours"), *[F.sum(s).alias(s) for s in segments], *map(squares, segments))
+    rows = F.explode(F.array(*[F.struct(F.lit(s).alias("segment"), F.col(s).cast("long").alias("incidents"),
+                                        F.col(f"{s}_squares").alias("squares")) for s in segments]))
+    totals = wide.select(*COND, "hours", rows.alias("row")).select("row.*", *COND, "hours").withColumn("rate", F.col("incidents") / F.col("hours"))
+
+    n, rate, mean = F.col("hours"), F.col("rate"), F.col("mean")
+    segment = totals.groupBy("segment").agg(
+        F.sum("hours").alias("all_hours"), F.count("*").alias("conditions"), (F.sum("incidents") / F.sum("hours")).alias("mean"),
+        F.sum(F.col("squares") - F.col("incidents") * rate).alias("inside"), F.sum(n * n).alias("hours_squared"))
+    spread = totals.join(F.broadcast(segment), "segment").withColumn("outside", n * (rate - mean) ** 2)
+    segment = (spread.groupBy("segment", "mean", "all_hours", "conditions", "inside", "hours_squared").agg(F.sum("outside").alias("outside"))
+               .withColumn("within", F.try_divide(F.col("inside"), F.col("all_hours") - F.col("conditions")))
+               .withColumn("between", F.try_divide(F.col("outside") - (F.col("conditions") - 1) * F.col("within"),
+                                                   F.col("all_hours") - F.col("hours_squared") / F.col("all_hours"))))
+    shrunk = mean + (rate - mean) * n / (n + F.col("within") / F.col("between"))
+    shrunk = F.when(F.col("between") > 0, F.greatest(F.least(rate, mean), F.least(F.greatest(rate, mean), shrunk))).otherwise(mean)
+    order = Window.partitionBy("segment").orderBy(F.desc("reliable_rate"), *COND)
+    return (totals.join(F.broadcast(segment.select("segment", "mean", "within", "between")), "segment")
+            .select("segment", *COND, "hours", "incidents", "rate", shrunk.alias("reliable_rate"))
+            .withColumn("position", F.row_number().over(order)))
+
+
 def matched_effects(hourly: DataFrame, factors=tuple(presets.WEATHER_CODES), segments=presets.SEGMENTS) -> DataFrame:
     """Incidents in hours with a factor against what hours without it had in the same calendar
     month and time of day. One row per (segment, factor), also when nothing can be compared."""

@@ -79,6 +79,11 @@ def one_per_slot(readings: DataFrame, keys=("slot_date", "slot_minute")) -> Data
             .select(*keys, *[F.col(f"best.{c}").alias(c) for c in presets.CONDITION]))
 
 
+def one_per_time(readings: DataFrame) -> DataFrame:
+    """Of readings made at the same time, the first by the tie rule of ``one_per_slot``."""
+    return one_per_slot(readings, keys=("obs_ts",))
+
+
 def usable_readings(raw: DataFrame, strict=False, rollover=False) -> DataFrame:
     """Readings that may represent their slot: no header, no marker, a valid time.
     ``strict`` also requires integer temperature and humidity."""

@@ -172,6 +172,22 @@ def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return align.join_coverage(t.segment_incidents, t.observations)
 
 
+def incident_weather_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Every incident with the weather last reported before it, up to three hours earlier."""
+    return FeedTables(spark, folder).incident_weather
+
+
+def weather_coverage_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, how many incidents know their weather by slot and by the last reading before them."""
+    t = FeedTables(spark, folder)
+    return align.asof_coverage(t.incident_weather, align.join_coverage(t.segment_incidents, t.observations))
+
+
+def reliable_condition_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions by incidents per hour, rates of rarely seen ones drawn towards the average."""
+    return hours.reliable_rates(FeedTables(spark, folder).hourly_incidents)
+
+
 def condition_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Observations per weather condition and their share of all complete observations."""
     return FeedTables(spark, folder).exposure

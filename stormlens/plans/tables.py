@@ -80,6 +80,12 @@ class FeedTables:
         rows = complaints.drop_malformed_incidents(self.raw_complaints, (lo - 1 if self.rollover else lo, hi))
         return rows.select(*align.SLOT, frequency.segment_of_label("ofns_desc").alias("segment"))
 
+    @cached_property
+    def incident_weather(self) -> DataFrame:
+        """Incidents of the modelling years with the last reading made before them."""
+        readings = weather.one_per_time(weather.usable_readings(self.raw_weather, strict=True))
+        return align.latest_reading(complaints.started_incidents(self.raw_complaints, self.years), readings)
+
     # aligned tables --------------------------------------------------------------------
     @cached_property
     def enriched(self) -> DataFrame:

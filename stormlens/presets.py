@@ -18,6 +18,9 @@ HUMIDITY_MARKER = "*"
 # Hourly slots: minutes of the day rounded to the nearest 60, halves up.
 SLOT_MINUTES = 60
 
+# How old a reading may be to stand for the weather at an incident.
+ASOF_MINUTES = 180
+
 # Incident years used for modelling (inclusive).
 YEAR_RANGE = (2006, 2017)
 
