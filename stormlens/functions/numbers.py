@@ -24,6 +24,13 @@ def plain_decimal(col) -> Column:
     return F.when(F.regexp_like(c, F.lit(_PLAIN_DECIMAL)), c.try_cast("double"))
 
 
+def grid_cell(col, per_unit: int) -> Column:
+    """Number of the cell that a plain decimal lies in, ``per_unit`` cells to a unit, computed
+    exactly; null for other text."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.floor(F.when(F.regexp_like(c, F.lit(_PLAIN_DECIMAL)), c.try_cast("decimal(34,24)")) * per_unit).cast("long")
+
+
 def bucket(col, mode: str = "truncate", width: int = 10) -> Column:
     """Round to a multiple of ``width``.
 

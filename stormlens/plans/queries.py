@@ -11,9 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens import presets
-from stormlens.functions.numbers import bucket
+from stormlens.functions.numbers import bucket, grid_cell
+from stormlens.functions.timeparse import complaint_date
 from stormlens.operators import (
-    align, complaints, frequency, hours, profile, regression, risk, sketches, splits, time_windows, trees, weather,
+    align, complaints, frequency, hours, labels, near_repeats, profile, register, regression, risk, shifts, sketches, splits,
+    time_windows, trees, weather,
 )
 from stormlens.plans.classifier import (
     SPLIT_KEY, OffenceClassifierRun, classifier_accuracy, keyed_sides, six_offence_rows,
@@ -25,6 +27,7 @@ from stormlens.sources.feeds import FeedPaths
 from stormlens.sources.models import save_model
 
 COND = presets.CONDITION
+CELLS_PER_DEGREE = 500  # about 200 m
 
 
 # cleaning ------------------------------------------------------------------------------
@@ -336,6 +339,35 @@ def complaint_register(spark: SparkSession, folder: str) -> DataFrame:
                                                           scratch_folder(spark, "complaint-register")))
 
 
+def _current_incidents(t: FeedTables) -> DataFrame:
+    """The current version of each complaint with a valid start date (``day``) in the modelling years."""
+    first, last = t.years
+    dated = register.current_versions(t.raw_complaints).withColumn("day", complaint_date("cmplnt_fr_dt"))
+    return dated.where(F.year("day").between(first, last))
+
+
+def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offence, how many more incidents than by chance follow nearby within two weeks."""
+    placed = _current_incidents(FeedTables(spark, folder)).where(complaints.has_label()).select(
+        F.col("ofns_desc").alias("label"), grid_cell("latitude", CELLS_PER_DEGREE).alias("x"),
+        grid_cell("longitude", CELLS_PER_DEGREE).alias("y"), F.datediff("day", F.lit("1970-01-01")).alias("day"))
+    return near_repeats.near_repeats(materialise(placed.where("x IS NOT NULL AND y IS NOT NULL")))
+
+
+def precinct_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a precinct's share of all incidents was steady."""
+    t = FeedTables(spark, folder)
+    daily = (_current_incidents(t).where(complaints.has_label("addr_pct_cd"))
+             .groupBy(F.col("addr_pct_cd").alias("precinct"), "day").agg(F.count("*").alias("n")))
+    return shifts.level_shifts(materialise(daily), "precinct", t.years)
+
+
+def offence_label_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offence label with the one it stands for, where it is misspelt or written differently."""
+    rows = complaints.eligible_rows(FeedTables(spark, folder).raw_complaints)
+    return labels.label_repairs(rows.groupBy(F.col("ofns_desc").alias("label")).agg(F.count("*").alias("n")))
+
+
 # percentiles and the risk lookup -------------------------------------------------------
 
 def scenario_percentiles(spark: SparkSession, folder: str) -> DataFrame:
