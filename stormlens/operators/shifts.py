@@ -58,5 +58,7 @@ def level_shifts(daily: DataFrame, group: str, years=presets.YEAR_RANGE, break_c
                              "last_day": [first + datetime.timedelta(b - 1) for b in ends],
                              "incidents": [s for s, _ in sums], "all_incidents": [t for _, t in sums]})
 
-    periods = placed.groupBy(group).applyInPandas(split, f"{group} string, first_day date, last_day date, incidents long, all_incidents long")
+    # The groups are small tables but long computations: a fixed number keeps them on many tasks.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    periods = placed.repartition(tasks, group).groupBy(group).applyInPandas(split, f"{group} string, first_day date, last_day date, incidents long, all_incidents long")
     return periods.withColumn("share", F.try_divide("incidents", "all_incidents"))
