@@ -459,8 +459,10 @@ def segment_forest_experiment(spark: SparkSession, folder: str) -> DataFrame:
     def fit(segment):
         rows = sides.where(F.col("segment") == segment)
         train = rows.where(F.col("side") == "train")
-        if train.limit(2).count() < 2:  # too few rows to fit: reported without a fit
-            return rows.select("segment", "side", "freq", F.lit(None).cast("double").alias("prediction"))
+        few = train.limit(2).collect()
+        if len(few) < 2:  # MLlib needs two rows; a forest grown on one always predicts that one
+            only = few[0].freq if few else None
+            return rows.select("segment", "side", "freq", F.lit(only).cast("double").alias("prediction"))
         model = trees.fit_pipeline(train, presets.TREE_FEATURES, trees.forest_regressor())
         return model.transform(rows).select("segment", "side", "freq", "prediction")
 
