@@ -2,8 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-BOILERPLATE_RATIO = 0.002  # a template may serve a small part of a large site
-LEAST_PAGES = 5
+from stormlens.session import stored
+
+BOILERPLATE_RATIO = 0.01  # a template may serve a small part of a large site
+LEAST_PAGES = 3
+BROADCAST_LINES = 1 << 24
 SHORT_BYTES = 20  # shorter lines, such as single words, also repeat by chance
 SHORT_RATIO = 0.2
 
@@ -26,15 +29,16 @@ def _line_hash(line: Column) -> Column:
 
 
 def without_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
-                        least_pages: int = LEAST_PAGES) -> DataFrame:
+                        least_pages: int = LEAST_PAGES, broadcast_lines: int = BROADCAST_LINES) -> DataFrame:
     """Clean ``pages`` (page_id, host, lines): page_id, host, n_lines, n_dropped, text.
 
     A line goes if more than ``ratio`` of its host's pages contain it, on at least
     ``least_pages`` pages; a line under SHORT_BYTES must be on more than SHORT_RATIO of them. A
     line that stands only on copies of one page stays, as it is that page's own text. A host has
     at most (lines per page / ratio) lines that go, however many pages it has, so they fit into
-    one array per host. Pages meet that array in a join that adaptive execution splits for a
-    dominant host; lines are never regrouped into pages.
+    one array per host. Up to ``broadcast_lines`` such lines in all are sent to every task, so that
+    pages stay where they are; more are joined by host, which adaptive execution splits for a
+    dominant one. Lines are never regrouped into pages.
 
     Null lines count as none and such pages give an empty text. Pages without a host stay as
     they are. Rows that repeat a page count as pages of their own. Lines are compared by hash
@@ -50,9 +54,13 @@ def without_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
               .where((F.col("containing") >= least_pages) & (F.col("a") < F.col("b")))
               .join(totals, "host").where(F.col("containing") > least_share * F.col("pages"))
               .groupBy("host").agg(F.collect_set("line").alias("common")))
-    kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda line: ~F.array_contains("common", _line_hash(line))))
-    return (rows.join(common, "host", "left").withColumn("kept", kept)
+    common = stored(common, "common-lines")
+    if (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= broadcast_lines:
+        common = F.broadcast(common)
+    found = rows.join(common, "host", "left").withColumn("found", F.array_intersect(hashes, "common"))
+    kept = F.when(F.coalesce(F.size("found"), F.lit(0)) == 0, F.col("lines")).otherwise(
+        F.filter("lines", lambda line: ~F.array_contains("found", _line_hash(line))))
+    return (found.withColumn("kept", kept)
             .select("page_id", "host", F.size("lines").alias("n_lines"),
                     (F.size("lines") - F.size("kept")).alias("n_dropped"), F.array_join("kept", "\n").alias("text")))
 

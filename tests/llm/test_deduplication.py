@@ -1,5 +1,6 @@
 """Exact and near duplicates, lines of web sites, and components, against brute force."""
 
+from collections import Counter
 from hashlib import sha256
 from itertools import combinations
 import random
@@ -123,6 +124,26 @@ def test_lines_of_each_template_of_a_large_site_go(spark):
     assert found == {k: "\n".join(own[1:] if k < 3000 else own) for k, _, own in pages}
 
 
+@pytest.mark.parametrize("broadcast_lines", [1 << 24, 0])
+def test_the_share_of_a_sites_pages_decides(spark, broadcast_lines):
+    """Made-up sites of 1,000, 40 and 2 pages against a plain count of pages per line."""
+    draw, pages = random.Random(9), []
+    for host, size in (("large", 1000), ("small", 40), ("tiny", 2)):
+        places = {f"line {n} of the site that stands on a few pages": set(draw.sample(range(size), min(n, size))) for n in (1, 2, 3, 5, 9, 10, 11, 30)}
+        places |= {f"word {n}": set(draw.sample(range(size), min(n, size))) for n in (3, 30, 300)}
+        pages += [(len(pages) + k, host, [f"the own text of page {k} on {host}", *[line for line, on in places.items() if k in on] * 2]) for k in range(size)]
+    pages.append((5000, "large", ["a page with one very long line " * 50_000, "line 30 of the site that stands on a few pages"]))
+    containing, sizes = Counter((host, line) for _, host, lines in pages for line in set(lines)), Counter(host for _, host, _ in pages)
+
+    def stays(host, line):
+        n, least = containing[host, line], 0.2 if len(line) < 20 else 0.01
+        return n < 3 or n <= least * sizes[host]
+
+    found = without_boilerplate(spark.createDataFrame(pages, "page_id long, host string, lines array<string>"), broadcast_lines=broadcast_lines)
+    assert {r.page_id: r.text for r in found.collect()} == {k: "\n".join(line for line in lines if stays(host, line)) for k, host, lines in pages}
+    assert stays("large", "line 5 of the site that stands on a few pages") and not stays("small", "line 5 of the site that stands on a few pages")
+
+
 def test_page_lines_leave_out_markup(spark):
     html = '<html><style>p{}</style><script>var t="</p>";</script><h1>Title</h1><p>One <b>two</b><br>three<!-- <p>no -->\n</p>1 < 2</html>'
     row = spark.createDataFrame([(html,), (None,)], "html string").select(page_lines(F.col("html"))).collect()
