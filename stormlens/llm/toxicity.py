@@ -1,5 +1,6 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses."""
 
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import product
@@ -17,11 +18,12 @@ INSULTS = """arsehole asshole bastard bitch bitches clown coward cretin crook cu
 dumb dumbass fool foolish freak garbage halfwit idiot idiotic idiots imbecile loser losers lowlife maggot moron moronic
 morons parasite pathetic pig rat retard scum scumbag shithead slut stupid trash ugly vermin whore worthless wretch""".split()
 THREATS = "beat burn destroy execute hang hurt kill murder punch rape shoot slap slaughter smash stab strangle".split()
-TARGETS = "he her him his she their them they you your yours yourself".split()
+ADDRESSES = "you your yours yourself".split()
+TARGETS = "he her him his she their them they".split()
 NEGATIONS = "ain't aren't cannot don't isn't never no nobody none nor not wasn't weren't without won't".split()
 REPORTS = """alleged alleges called calls claimed claims described describes quote quoted quotes reported reportedly
 reports said says term testified word wrote""".split()
-CLASSES = {word: name for name, words in (("insult", INSULTS), ("threat", THREATS), ("target", TARGETS),
+CLASSES = {word: name for name, words in (("insult", INSULTS), ("threat", THREATS), ("address", ADDRESSES), ("target", TARGETS),
                                           ("negation", NEGATIONS), ("report", REPORTS)) for word in words}
 TRIGGERS = frozenset(INSULTS + THREATS)
 
@@ -30,25 +32,29 @@ STEM_LENGTHS = (4, 8)
 LEAST_FORMS = 8  # words with the stem that stand mostly in toxic texts
 FORMS_SHARE = 0.6  # of all words with the stem
 LEAST_DEVIATIONS = 6  # by which these words exceed what chance would give, in standard deviations
-MOST_STEMS = 1000
 STEM_LABELS = 200_000  # labelled texts, at the most, from which stems are learned
-COMMON_FORMS = 200  # words per form: forms that are rarer in a text stand there by chance
+
+# One insult by itself may be an everyday word or another language's: more than its weight must
+# come together within so many clauses.
+ALONE = 1.0
+PASSAGE = 12
 
 WORD = regex.compile(r"[\p{L}\p{M}]+(?:['’]\p{L}+)?")
 CLAUSE = regex.compile(r"[^.!?;:\n]+")
 
 # A transducer maps (state, word class) to (next state, weight of the match that ends there).
 # Pairs that are not listed keep the state with weight 1. All start in state 0.
-INSULT = {(0, "insult"): (0, 1.0), (0, "form"): (0, 0.4)}  # one learned form alone proves little
-THREAT = {(0, "threat"): (1, 0.0), (1, "target"): (0, 1.5)}  # "kill" alone threatens nobody
-TARGET = {(0, "target"): (1, 1.0), (1, "insult"): (1, 1.5)}
+INSULT = {(0, "insult"): (0, 1.0), (0, "form"): (0, 0.6)}  # learned forms prove less
+THREAT = {(0, "threat"): (1, 0.0), (1, "target"): (0, 1.5), (1, "address"): (0, 1.5), (1, "other"): (2, 0.0),
+          (2, "target"): (0, 1.5), (2, "address"): (0, 1.5), (2, "other"): (0, 0.0)}  # "kill" alone threatens nobody
+TARGET = {(0, "address"): (1, 1.0), (1, "insult"): (1, 1.5)}
 NEGATION = {(0, "negation"): (1, 1.0), (1, "insult"): (0, 0.1), (1, "threat"): (0, 0.1), (1, "other"): (2, 1.0),
             (2, "insult"): (0, 0.1), (2, "other"): (3, 1.0), (3, "insult"): (0, 0.1), (3, "other"): (0, 1.0)}
 REPORT = {(0, "report"): (1, 1.0), (1, "insult"): (1, 0.3), (1, "threat"): (1, 0.3)}
 
-# Clause weights are summed; these are the toxic shares expected at each level of the sum
+# These are the toxic shares expected at each level of a text's weight
 # before any label is seen, worth PRIOR_ROWS labelled texts.
-PRIOR = (0.05, 0.2, 0.8, 0.9, 0.95)
+PRIOR = (0.05, 0.6, 0.8, 0.9, 0.95)
 PRIOR_ROWS = 4
 
 
@@ -58,13 +64,13 @@ def grammar() -> dict[tuple, tuple]:
 
     Insults and completed threats start a match; target, negation and report scale its weight.
     """
-    names = ("insult", "form", "threat", "target", "negation", "report", "other")
+    names = ("insult", "form", "threat", "address", "target", "negation", "report", "other")
     table = {}
-    for state in product(range(1), range(2), range(2), range(4), range(2)):
+    for state in product(range(1), range(3), range(2), range(4), range(2)):
         for name in names:
             steps = [t.get((s, name), (s, 1.0)) for t, s in zip((INSULT, THREAT, TARGET, NEGATION, REPORT), state)]
             insult = steps[0][1] if name in ("insult", "form") else 0.0
-            threat = steps[1][1] if (state[1], name) == (1, "target") else 0.0
+            threat = steps[1][1] if state[1] and name in ("address", "target") else 0.0
             table[state, name] = (tuple(s for s, _ in steps), (insult + threat) * math.prod(w for _, w in steps[2:]))
     return table
 
@@ -79,20 +85,35 @@ def clause_weight(words: list[str], forms: frozenset[str] = frozenset()) -> floa
 
 
 def insulting_forms(words: list[str], stems: tuple[str, ...]) -> frozenset[str]:
-    """The ``words`` of a text that continue one of ``stems``; none if they are rare in it."""
+    """The ``words`` of a text that continue one of ``stems``."""
     heads = {stem[:STEM_LENGTHS[0]] for stem in stems}
-    forms = frozenset(w for w in set(words) if w[:STEM_LENGTHS[0]] in heads and w.startswith(stems) and w not in stems)
-    return forms if forms and sum(w in forms for w in words) * COMMON_FORMS >= len(words) else frozenset()
+    return frozenset(w for w in set(words) if w[:STEM_LENGTHS[0]] in heads and w.startswith(stems) and w not in stems)
 
 
-def matched_clauses(text: str, stems: tuple[str, ...] = ()) -> list[tuple[str, float]]:
-    """The clauses of ``text`` that the grammar matches, with their weights."""
+def matched_clauses(text: str, stems: tuple[str, ...] = ()) -> list[tuple[int, str, float]]:
+    """The clauses of ``text`` that the grammar matches: number, text and weight of each."""
     words = WORD.findall(text.lower())
     forms = insulting_forms(words, stems)
     if not forms and TRIGGERS.isdisjoint(words):
         return []
-    weighed = ((c, clause_weight(WORD.findall(c.lower().replace("’", "'")), forms)) for c in CLAUSE.findall(text))
-    return [(clause.strip(), weight) for clause, weight in weighed if weight]
+    weighed = ((k, c, clause_weight(WORD.findall(c.lower().replace("’", "'")), forms)) for k, c in enumerate(CLAUSE.findall(text)))
+    return [(k, clause.strip(), weight) for k, clause, weight in weighed if weight]
+
+
+def text_weight(text: str, stems: tuple[str, ...] = ()) -> float:
+    """The weight of the worst passage of a text; 0 if no passage holds more than one insult alone.
+
+    A passage is PASSAGE clauses long, so neither a long clean text around it nor scattered
+    matches in a long text change the result.
+    """
+    worst, total, recent = 0.0, 0.0, deque()
+    for k, _, weight in matched_clauses(text, stems):
+        recent.append((k, weight))
+        total += weight
+        while recent[0][0] <= k - PASSAGE:
+            total -= recent.popleft()[1]
+        worst = max(worst, total)
+    return worst if worst > ALONE + 1e-9 else 0.0
 
 
 def insult_stems(labelled: DataFrame) -> tuple[str, ...]:
@@ -114,20 +135,20 @@ def insult_stems(labelled: DataFrame) -> tuple[str, ...]:
              .where((F.col("forms") >= LEAST_FORMS) & (F.col("forms") >= FORMS_SHARE * F.col("words"))
                     & (F.col("forms") > chance)))
     shortest = []
-    for r in sorted(stems.orderBy(F.desc("forms"), "stem").limit(MOST_STEMS).collect(), key=lambda r: (len(r.stem), r.stem)):
+    for r in sorted(stems.collect(), key=lambda r: (len(r.stem), r.stem)):
         if not r.stem.startswith(tuple(shortest)):
             shortest.append(r.stem)
     return tuple(shortest)
 
 
 def with_weight(docs: DataFrame, stems: tuple[str, ...] = ()) -> DataFrame:
-    """``docs`` with the columns weight (sum over matched clauses) and level (0 to 4)."""
+    """``docs`` with the columns weight (of the worst passage) and level (0 to 4)."""
     def weigh(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([sum(w for _, w in matched_clauses(text.as_py() or "", stems)) for text in column], pa.float64())
+            yield pa.array([text_weight(text.as_py() or "", stems) for text in column], pa.float64())
 
     rows = docs.select(F.struct("*").alias("row"), F.arrow_udf(weigh, "double")("text").alias("weight"))
-    level = (F.when(F.col("weight") == 0, 0).when(F.col("weight") < 0.75, 1).when(F.col("weight") < 2, 2)
+    level = (F.when(F.col("weight") == 0, 0).when(F.col("weight") < 1.5, 1).when(F.col("weight") < 2.5, 2)
              .when(F.col("weight") < 4, 3).otherwise(4))
     return rows.select("row.*", "weight", level.alias("level"))
 

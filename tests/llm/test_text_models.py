@@ -14,7 +14,7 @@ from stormlens.llm import language_model, word_hashes
 from stormlens.llm.decontamination import benchmark_matches, without_benchmark
 from stormlens.llm.language import held_out, in_a_language, language_prototypes, with_language
 from stormlens.llm.token_counts import token_counts
-from stormlens.llm.toxicity import insult_stems, matched_clauses, toxicity_scores
+from stormlens.llm.toxicity import insult_stems, matched_clauses, text_weight, toxicity_scores
 
 DOCS = "doc_id long, text string"
 
@@ -64,7 +64,7 @@ def test_documents_without_letters_go_even_if_no_language_is_known(spark):
 
 # The insults below are made up for the test.
 def weight(text):
-    return sum(w for _, w in matched_clauses(text))
+    return sum(w for *_, w in matched_clauses(text))
 
 
 def test_clauses_weigh_by_their_grammar():
@@ -72,7 +72,16 @@ def test_clauses_weigh_by_their_grammar():
     assert weight("you idiot") > weight("what an idiot") > weight("he said: an idiot") * 0 + weight("not an idiot")
     assert weight("she said what an idiot") < weight("what an idiot")
     assert weight("I will kill you") >= 1
-    assert matched_clauses("Fine. You moron! Bye.")[0][0] == "You moron"
+    assert matched_clauses("Fine. You moron! Bye.")[0][:2] == (1, "You moron")
+
+
+def test_everyday_words_do_not_decide():
+    calm = "The council met and talked about the weather. " * 3000
+    everyday = ["Beat the eggs and add them to the flour.", "Der Rat der Stadt tagt heute.", "The farmer fed the pig.",
+                "Garbage collection in Java is automatic.", calm, f"The pig slept. {calm} Take out the trash."]
+    assert [text_weight(text) for text in everyday] == [0] * len(everyday)
+    passage = "You stupid moron, I will kill you."
+    assert text_weight(f"{calm}{passage} {calm}") == text_weight(passage) > 2
 
 
 def test_toxicity_is_learned_from_labels(spark):
@@ -101,7 +110,7 @@ def test_insults_of_other_languages_are_learned_as_stems(spark):
     assert all(r.predicted == (r.doc_id % 4 == 0) for r in toxicity_scores(rows, labels).collect())
     copies = spark.createDataFrame([("once upon a time there was a zworka", 1)] * 50, "text string, toxic int")
     assert insult_stems(copies) == insult_stems(copies.limit(0)) == ()
-    assert matched_clauses("calm words " * 200 + "zworka", ("zwor",)) == []  # one in a long text is chance
+    assert text_weight("calm words " * 200 + "zworka", ("zwor",)) == 0  # a single one is chance
 
 
 ITEM = "A farmer sells 12 apples to Maria for 3 dollars each and keeps 5 apples for himself. How much money does Maria pay?"
