@@ -23,6 +23,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             if context.master != "local" and not context.master.startswith("local["):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="stormlens-checkpoints-")
+            _remove_at_exit(spark, folder)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -40,10 +41,15 @@ def materialise(df: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the shared checkpoint folder; it is removed when the process ends."""
     folder = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _remove_at_exit(spark, folder)
+    return folder
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Note a folder that this process made."""
     if not _written:
         atexit.register(_remove_written)
     _written.append((spark.sparkContext._jvm, folder))
-    return folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
