@@ -8,7 +8,6 @@ import re
 from zlib import crc32
 
 import pytest
-from pyspark.sql import functions as F
 
 from stormlens.llm.resampling import resampled, threshold
 
