@@ -9,7 +9,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormlens.llm.language import held_out
 from stormlens.llm.word_hashes import mixed, texts, word_hashes
@@ -19,19 +19,15 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 FLUSH_TOKENS = 2_000_000
 HELD_PAIRS = 3_000_000
 SHARD_ROWS = 1_000_000
+SHARD_BYTES = 1 << 24  # of text whose pairs one task holds
+BLOCK_PAIRS = 1 << 15  # so that two bytes can name every hash of a block
+BLOCK = ["hashes", "contexts", "runs", "words", "n"]
 PART_TOKENS = 500_000
 
 
 def _pair_key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A hash per pair. Its upper half takes shifts only, so that ``_pair_shard`` can tell it in Spark."""
-    upper = (contexts >> np.uint64(8)) ^ (words >> np.uint64(24))
-    return (upper << np.uint64(32)) | (mixed(contexts * np.uint64(0x9E3779B97F4A7C15) + words) & np.uint64(0xFFFFFFFF))
-
-
-def _pair_shard(shards: int) -> Column:
-    """Which of ``shards`` (a power of two) equal ranges of ``_pair_key`` a row's pair falls into."""
-    upper = F.shiftright("context", 8).bitwiseXOR(F.shiftright("word", 24)).bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.shiftright(upper, 33 - shards.bit_length()).cast("int")
+    """A hash per pair."""
+    return mixed(contexts * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
 def _summed(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,16 +38,39 @@ def _summed(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> tuple[np.
     return contexts[order[starts]], words[order[starts]], np.add.reduceat(n[order], starts)
 
 
-def pair_counts(docs: DataFrame, shards: int) -> DataFrame:
-    """(shard, context, word, n) for each pair of successive words, with begin and end marks.
+def _packed(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> tuple[bytes, bytes, bytes, bytes, bytes]:
+    """Up to BLOCK_PAIRS pairs, sorted by context, as bytes.
+
+    Each hash is there once. Pairs name it by two bytes, and each context says how many pairs it has.
+    """
+    starts = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]))
+    hashes, codes = np.unique(np.concatenate([contexts[starts], words]), return_inverse=True)
+    codes = codes.astype(np.uint16)
+    runs = np.diff(starts, append=len(contexts)).astype(np.uint16)
+    return tuple(x.tobytes() for x in (hashes, codes[:len(starts)], runs, codes[len(starts):], n))
+
+
+def _unpacked(hashes: bytes, contexts: bytes, runs: bytes, words: bytes, n: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that ``_packed`` turned into bytes."""
+    known = np.frombuffer(hashes, np.uint64)
+    contexts, runs, words = (np.frombuffer(x, np.uint16) for x in (contexts, runs, words))
+    return np.repeat(known[contexts], runs), known[words], np.frombuffer(n, np.int64)
+
 
-    Tasks count pairs before they shuffle them, so a frequent pair is one row per task. All
-    pairs of a shard, a range of hashes, are in one partition.
+def pair_blocks(docs: DataFrame, shards: int) -> DataFrame:
+    """Blocks of counted pairs of successive words, with begin and end marks; one partition per shard.
+
+    Tasks count pairs before they shuffle them, so a frequent pair is in one block per task.
+    Shards, a power of two, are equal ranges of the pairs' hashes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sent(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            order = np.argsort(contexts)  # equal contexts side by side compress
-            return pa.record_batch([contexts[order].view(np.int64), words[order].view(np.int64), n[order]], ["context", "word", "n"])
+        def sent(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+            edges = _edges(_pair_key(contexts, words), shards)  # pairs come in the order of their keys
+            for shard, (start, stop) in enumerate(zip(edges, edges[1:])):
+                order = start + np.argsort(contexts[start:stop])
+                for k in range(0, len(order), BLOCK_PAIRS):
+                    at = order[k:k + BLOCK_PAIRS]
+                    yield pa.record_batch([pa.array([shard], pa.int32()), *([x] for x in _packed(contexts[at], words[at], n[at]))], ["shard", *BLOCK])
 
         held, tokens, counted = [], 0, None
         for batch in batches:
@@ -63,14 +82,18 @@ def pair_counts(docs: DataFrame, shards: int) -> DataFrame:
                     counted = _summed(*map(np.concatenate, zip(*held, *([counted] if counted else []))))
                     held, tokens = [], 0
                     if len(counted[0]) >= HELD_PAIRS:
-                        yield sent(*counted)
+                        yield from sent(*counted)
                         counted = None
         if held or counted:
-            yield sent(*_summed(*map(np.concatenate, zip(*held, *([counted] if counted else [])))))
+            yield from sent(*_summed(*map(np.concatenate, zip(*held, *([counted] if counted else [])))))
+
+    return (docs.select("text").mapInArrow(count, "shard int, " + ", ".join(f"{name} binary" for name in BLOCK))
+            .repartitionById(shards, "shard"))
 
-    return (docs.select("text").mapInArrow(count, "context long, word long, n long")
-            .withColumn("shard", _pair_shard(shards)).repartitionById(shards, "shard")
-            .groupBy("shard", "context", "word").agg(F.sum("n").alias("n")))
+
+def _edges(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each of ``shards`` equal ranges of hashes starts in sorted ``keys``, and the end."""
+    return np.searchsorted(keys >> np.uint64(32), np.arange(shards + 1, dtype=np.uint64) * np.uint64((1 << 32) // shards))
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -101,7 +124,7 @@ class LanguageModel:
         found = np.zeros((2, len(keys)))
         distinct, at = np.unique(keys, return_inverse=True)
         values = np.zeros((2, len(distinct)))
-        edges = np.searchsorted(distinct >> np.uint64(32), np.arange(len(shards) + 1, dtype=np.uint64) * np.uint64((1 << 32) // len(shards)))
+        edges = _edges(distinct, len(shards))
         for shard, start, stop in zip(shards, edges, edges[1:]):
             if shard and start < stop:
                 known, *facts = (_mapped(f"{shard}-{part}.npy") for part in ("keys", "first", "second")[:2 if kind == "pairs" else 3])
@@ -143,24 +166,16 @@ def train(docs: DataFrame) -> LanguageModel:
     """Count word pairs of ``docs`` (text) in Spark and store the model as sorted hash arrays."""
     spark = docs.sparkSession
     folder = scratch_folder(spark, "language-model")
-    shards = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    pairs = pair_counts(docs, shards)
-    ones = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    # One table from one shuffle of the pairs: words, contexts and the places of the pairs' arrays.
-    words = pairs.groupBy("word").agg(F.sum("n").alias("a"), F.count("*").alias("b"))
-    contexts = pairs.groupBy("context").agg(F.sum("n").alias("a"), *ones, F.count("*").alias("b"))
-    none = [F.lit(0).cast("long").alias(f"n{k}") for k in (1, 2, 3, 4)]
-    nowhere = F.lit(None).cast("string").alias("address")
-    facts = stored(
-        words.select(F.lit("words").alias("kind"), F.col("word").alias("key"), "a", "b", *none, nowhere)
-        .union(contexts.select(F.lit("contexts"), "context", "a", "b", "n1", "n2", "n3", "n4", nowhere))
-        .union(_write_pairs(pairs, folder).select(F.lit("pairs"), "shard", F.lit(0), F.lit(0), *none, "address")),
-        "pair-facts")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 << (size // SHARD_BYTES).bit_length()
+    ones = [f"n{k}" for k in (1, 2, 3, 4)]
+    facts = stored(_pair_facts(pair_blocks(docs, shards), folder).groupBy("kind", "key", "address")
+                   .agg(*[F.sum(c).alias(c) for c in ("a", "b", *ones)]), "pair-facts")
 
     counted = facts.where("kind = 'words'").agg(
         F.sum("a").alias("tokens"), F.count("*").alias("distinct"), F.sum("b").alias("pairs"),
         *[F.count_if(F.col("b") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-    seen = facts.where("kind = 'contexts'").agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+    seen = facts.where("kind = 'contexts'").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ones]).first()
     pair_discounts, word_discounts = _discounts(*seen), _discounts(counted.n1, counted.n2, counted.n3, counted.n4)
     more = counted.distinct - counted.n1 - counted.n2
     unseen = float(word_discounts @ [0, counted.n1, counted.n2, more]) / max(counted.pairs or 0, 1)
@@ -187,23 +202,45 @@ def _save(address: str, keys: np.ndarray, **facts: np.ndarray) -> None:
             np.save(out, values[order])
 
 
-def _write_pairs(pairs: DataFrame, folder: str) -> DataFrame:
-    """Write each partition's pairs as sorted arrays, where they are; (shard, address) of each shard."""
+def _pair_facts(blocks: DataFrame, folder: str) -> DataFrame:
+    """Write each shard's pairs as sorted arrays; what they say of words, contexts and shards.
+
+    Rows are (kind, key, a, b, n1, n2, n3, n4, address). Per word and context, ``a`` is its count,
+    ``b`` its number of pairs and n1 to n4 how many of these were seen once to four times. Those
+    of a word or context add up over shards. ``address`` is where a shard's pairs are.
+    """
+    def tallied(kind: str, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        n = n[order]
+        sums = [np.add.reduceat(x, starts) for x in (n, np.ones_like(n), *((n == k).astype(np.int64) for k in (1, 2, 3, 4)))]
+        return pa.record_batch([pa.array([kind] * len(starts)), keys[order[starts]].view(np.int64), *sums,
+                                pa.nulls(len(starts), pa.string())], names)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, shards = [], set()
+        held, pairs, shards, counted = [], 0, set(), None
         for batch in batches:
-            if batch.num_rows:
-                context, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "word"))
-                n = np.minimum(batch.column("n").to_numpy(), 0xFFFFFFFF).astype(np.uint32)
-                held.append((_pair_key(context, word), n))
-                shards.update(batch.column("shard").unique().to_pylist())
-        if held:
-            address = f"{folder}/pairs-{min(shards)}-{uuid.uuid4().hex}"  # a repeated task writes files of its own
-            keys, n = map(np.concatenate, zip(*held))
-            _save(address, keys, first=n)
-            yield pa.record_batch([pa.array(sorted(shards), pa.int64()), pa.array([address] * len(shards))], ["shard", "address"])
-
-    return pairs.mapInArrow(write, "shard long, address string")
+            shards.update(batch.column("shard").to_pylist())
+            for block in zip(*(batch.column(name).to_pylist() for name in BLOCK)):
+                held.append(_unpacked(*block))
+                pairs += len(held[-1][0])
+                if pairs >= FLUSH_TOKENS:
+                    counted = _summed(*map(np.concatenate, zip(*held, *([counted] if counted else []))))
+                    held, pairs = [], 0
+        if not held and not counted:
+            return
+        contexts, words, n = _summed(*map(np.concatenate, zip(*held, *([counted] if counted else []))))
+        held, counted = [], None
+        address = f"{folder}/pairs-{min(shards)}-{uuid.uuid4().hex}"  # a repeated task writes files of its own
+        _save(address, _pair_key(contexts, words), first=np.minimum(n, 0xFFFFFFFF).astype(np.uint32))
+        yield tallied("words", words, n)
+        yield tallied("contexts", contexts, n)
+        zeros = np.zeros(len(shards), np.int64)
+        yield pa.record_batch([pa.array(["pairs"] * len(shards)), pa.array(sorted(shards), pa.int64()), *[zeros] * 6,
+                               pa.array([address] * len(shards))], names)
+
+    names = ["kind", "key", "a", "b", "n1", "n2", "n3", "n4", "address"]
+    return blocks.mapInArrow(write, "kind string, key long, a long, b long, n1 long, n2 long, n3 long, n4 long, address string")
 
 
 def _write_arrays(rows: DataFrame, folder: str) -> dict[str, list[str | None]]:

@@ -183,6 +183,8 @@ def kneser_ney(texts):
 
 def test_language_model_equals_a_plain_one(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_ROWS", 20)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 500)
+    monkeypatch.setattr(language_model, "BLOCK_PAIRS", 7)
     draw = random.Random(2)
     texts = [" ".join(draw.choices("the a cat dog sat ran on mat Mat far b c d e f g h i j k l m n".split(), weights=[9, 7, 5, 5, 4, 4, 3, 3] + [1] * 15, k=12)) for _ in range(60)]
     probability, total = kneser_ney(texts)
@@ -210,8 +212,11 @@ def test_tasks_add_up_their_pairs(spark, monkeypatch):
     docs = spark.createDataFrame([("a b a b",), ("b a",), (None,), ("a b",)] * 9, "text string").coalesce(1)
     for held in (1, 4, 1000):
         monkeypatch.setattr(language_model, "HELD_PAIRS", held)
-        rows = language_model.pair_counts(docs, 4).collect()
-        assert sorted(r.n for r in rows) == sorted(9 * n for n in (3, 2, 2, 2, 1, 1, 1))
+        sums = Counter()
+        for r in language_model.pair_blocks(docs, 4).collect():
+            for context, word, n in zip(*language_model._unpacked(*r[1:])):
+                sums[context, word] += n
+        assert sorted(sums.values()) == sorted(9 * n for n in (3, 2, 2, 2, 1, 1, 1))
 
 
 def test_language_model_of_nothing(spark):
