@@ -22,6 +22,7 @@ SHARD_ROWS = 1_000_000
 SHARD_BYTES = 1 << 24  # of text whose pairs one task holds
 BLOCK_PAIRS = 1 << 15  # so that two bytes can name every hash of a block
 BLOCK = ["hashes", "contexts", "runs", "words", "n"]
+FACTS = ["pairs", "repeats", "twice", "often"]
 PART_TOKENS = 500_000
 
 
@@ -168,26 +169,27 @@ def train(docs: DataFrame) -> LanguageModel:
     folder = scratch_folder(spark, "language-model")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 << (size // SHARD_BYTES).bit_length()
-    ones = [f"n{k}" for k in (1, 2, 3, 4)]
     facts = stored(_pair_facts(pair_blocks(docs, shards), folder).groupBy("kind", "key", "address")
-                   .agg(*[F.sum(c).alias(c) for c in ("a", "b", *ones)]), "pair-facts")
+                   .agg(*[F.sum(c).alias(c) for c in FACTS]), "pair-facts")
 
     counted = facts.where("kind = 'words'").agg(
-        F.sum("a").alias("tokens"), F.count("*").alias("distinct"), F.sum("b").alias("pairs"),
-        *[F.count_if(F.col("b") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-    seen = facts.where("kind = 'contexts'").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ones]).first()
+        F.sum(F.col("pairs") + F.col("repeats")).alias("tokens"), F.count("*").alias("distinct"), F.sum("pairs").alias("pairs"),
+        *[F.count_if(F.col("pairs") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+    places = facts.where("kind = 'pairs'").collect()
+    seen = [sum(r[name] for r in places) for name in FACTS]
     pair_discounts, word_discounts = _discounts(*seen), _discounts(counted.n1, counted.n2, counted.n3, counted.n4)
     more = counted.distinct - counted.n1 - counted.n2
     unseen = float(word_discounts @ [0, counted.n1, counted.n2, more]) / max(counted.pairs or 0, 1)
 
     # The share of a context's mass that its pairs keep after discounting.
-    taken = (pair_discounts[1] * F.col("n1") + pair_discounts[2] * F.col("n2")
-             + pair_discounts[3] * (F.col("b") - F.col("n1") - F.col("n2")))
+    total = F.col("pairs") + F.col("repeats")
+    taken = (pair_discounts[1] * (F.col("pairs") - F.col("twice") - F.col("often"))
+             + pair_discounts[2] * F.col("twice") + pair_discounts[3] * F.col("often"))
     rows = facts.where("kind <> 'pairs'").select(
-        "kind", "key", F.col("a").cast("double").alias("first"),
-        F.when(F.col("kind") == "contexts", (F.col("a") - taken) / F.col("a")).otherwise(F.col("b")).cast("double").alias("second"))
+        "kind", "key", total.cast("double").alias("first"),
+        F.when(F.col("kind") == "contexts", (total - taken) / total).otherwise(F.col("pairs")).cast("double").alias("second"))
     files = _write_arrays(rows, folder) | {"pairs": [None] * shards}
-    for r in facts.where("kind = 'pairs'").select("key", "address").collect():
+    for r in places:
         files["pairs"][r.key] = r.address
     return LanguageModel(counted.tokens or 0, counted.distinct, counted.pairs or 0, pair_discounts, word_discounts, unseen, files)
 
@@ -205,15 +207,16 @@ def _save(address: str, keys: np.ndarray, **facts: np.ndarray) -> None:
 def _pair_facts(blocks: DataFrame, folder: str) -> DataFrame:
     """Write each shard's pairs as sorted arrays; what they say of words, contexts and shards.
 
-    Rows are (kind, key, a, b, n1, n2, n3, n4, address). Per word and context, ``a`` is its count,
-    ``b`` its number of pairs and n1 to n4 how many of these were seen once to four times. Those
-    of a word or context add up over shards. ``address`` is where a shard's pairs are.
+    Each word and context has its number of pairs, how often these were seen beyond once each
+    (repeats), and how many were seen twice and more often. These add up over shards and are
+    mostly 0, which compresses. A row of kind ``pairs`` has the address of a shard's pairs and, in
+    the same four columns, how many of them were seen once, twice, three and four times.
     """
     def tallied(kind: str, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(keys)
         starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
         n = n[order]
-        sums = [np.add.reduceat(x, starts) for x in (n, np.ones_like(n), *((n == k).astype(np.int64) for k in (1, 2, 3, 4)))]
+        sums = [np.add.reduceat(x, starts) for x in (np.ones_like(n), n - 1, (n == 2).astype(np.int64), (n > 2).astype(np.int64))]
         return pa.record_batch([pa.array([kind] * len(starts)), keys[order[starts]].view(np.int64), *sums,
                                 pa.nulls(len(starts), pa.string())], names)
 
@@ -235,12 +238,12 @@ def _pair_facts(blocks: DataFrame, folder: str) -> DataFrame:
         _save(address, _pair_key(contexts, words), first=np.minimum(n, 0xFFFFFFFF).astype(np.uint32))
         yield tallied("words", words, n)
         yield tallied("contexts", contexts, n)
-        zeros = np.zeros(len(shards), np.int64)
-        yield pa.record_batch([pa.array(["pairs"] * len(shards)), pa.array(sorted(shards), pa.int64()), *[zeros] * 6,
-                               pa.array([address] * len(shards))], names)
+        first = np.arange(len(shards)) == 0  # shards of one partition share their arrays and are counted once
+        yield pa.record_batch([pa.array(["pairs"] * len(shards)), pa.array(sorted(shards), pa.int64()),
+                               *(first * np.count_nonzero(n == k) for k in (1, 2, 3, 4)), pa.array([address] * len(shards))], names)
 
-    names = ["kind", "key", "a", "b", "n1", "n2", "n3", "n4", "address"]
-    return blocks.mapInArrow(write, "kind string, key long, a long, b long, n1 long, n2 long, n3 long, n4 long, address string")
+    names = ["kind", "key", *FACTS, "address"]
+    return blocks.mapInArrow(write, "kind string, key long, " + ", ".join(f"{name} long" for name in FACTS) + ", address string")
 
 
 def _write_arrays(rows: DataFrame, folder: str) -> dict[str, list[str | None]]:
