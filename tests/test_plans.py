@@ -2,6 +2,7 @@
 
 import pytest
 
+from stormlens.operators import near_repeats
 from stormlens.plans import queries
 
 NAMES = ["enriched_incidents", "condition_frequency", "segment_frequency", "exposure_adjusted_ranking",
@@ -34,3 +35,10 @@ def test_counts_are_aggregated_before_the_join(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(queries.condition_frequency(spark, sf0001))
     assert "ReadSchema: struct<cmplnt_fr_dt:string,cmplnt_fr_tm:string,ofns_desc:string>" in text
+
+
+def test_near_repeats_broadcast_no_counts(spark):
+    # the guessed size of the counts says nothing about the memory they take
+    events = spark.createDataFrame([("a", 1, 1, 3), ("a", 1, 2, 4)], "label string, x long, y long, day int")
+    text = plan_text(near_repeats.near_repeats(events))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
