@@ -2,7 +2,7 @@
 
 import pytest
 
-from stormlens.operators import near_repeats
+from stormlens.operators import near_repeats, register
 from stormlens.plans import queries
 
 NAMES = ["enriched_incidents", "condition_frequency", "segment_frequency", "exposure_adjusted_ranking",
@@ -42,3 +42,7 @@ def test_near_repeats_broadcast_no_counts(spark):
     events = spark.createDataFrame([("a", 1, 1, 3), ("a", 1, 2, 4)], "label string, x long, y long, day int")
     text = plan_text(near_repeats.near_repeats(events))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_version_order_is_written_once_for_all_columns(spark):
+    assert str(register.version_order()).count("replace(") == 2
