@@ -148,3 +148,21 @@ def test_register_keeps_the_latest_version(spark):
     assert (found["2"].reported, found["2"].ofns_desc, found["2"].first_ofns_desc, found["2"].reclassified) == (None, None, "", True)
     assert (found["3"].versions, found["3"].reclassified) == (1, False)
     assert (found["4"].ofns_desc, found["4"].first_ofns_desc) == ("A", "B")
+
+
+def test_register_compares_versions_up_to_the_label_only(spark):
+    names = schemas.COMPLAINT_FEED.fieldNames()
+
+    def line(number, **more):
+        return tuple({"cmplnt_num": number, "rpt_dt": "01/02/2010", **more}.get(c) for c in names)
+
+    # Versions that differ behind the label only, before it only, and in the way their date is written.
+    rows = [line("1", ofns_desc="A", latitude="1"), line("1", ofns_desc="A", latitude="2"), line("1", ofns_desc="A"),
+            line("2", ofns_desc="B", pd_cd="1", latitude="9"), line("2", ofns_desc="A", pd_cd="2", latitude="1"),
+            line("3", ofns_desc="B"), line("3", ofns_desc="A", rpt_dt="1/2/2010"), line(None, ofns_desc="C"), line(None)]
+    register_rows = register.complaint_register(spark.createDataFrame(rows * 2, schemas.COMPLAINT_FEED))
+    found = {r.cmplnt_num: (r.versions, r.first_ofns_desc, r.ofns_desc, r.reclassified) for r in register_rows.collect()}
+    assert found == {"1": (3, "A", "A", False), "2": (2, "B", "A", True), "3": (2, "B", "A", True), None: (2, None, "C", True)}
+    by_number = register_rows._jdf.queryExecution().optimizedPlan().child()
+    compared = by_number.child().schema().json()
+    assert "ofns_desc" in compared and "latitude" not in compared
