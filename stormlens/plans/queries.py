@@ -339,16 +339,19 @@ def complaint_register(spark: SparkSession, folder: str) -> DataFrame:
                                                           scratch_folder(spark, "complaint-register")))
 
 
-def _current_incidents(t: FeedTables) -> DataFrame:
-    """The current version of each complaint with a valid start date (``day``) in the modelling years."""
+def _current_incidents(t: FeedTables, last_column: str) -> DataFrame:
+    """The current version of each complaint with a valid start date (``day``) in the modelling years.
+
+    It has the feed's columns up to ``last_column``; the others are neither read nor shuffled.
+    """
     first, last = t.years
-    dated = register.current_versions(t.raw_complaints).withColumn("day", complaint_date("cmplnt_fr_dt"))
+    dated = register.current_versions(t.raw_complaints, last_column).withColumn("day", complaint_date("cmplnt_fr_dt"))
     return dated.where(F.year("day").between(first, last))
 
 
 def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Per offence, how many more incidents than by chance follow nearby within two weeks."""
-    placed = _current_incidents(FeedTables(spark, folder)).where(complaints.has_label()).select(
+    placed = _current_incidents(FeedTables(spark, folder), "longitude").where(complaints.has_label()).select(
         F.col("ofns_desc").alias("label"), grid_cell("latitude", CELLS_PER_DEGREE).alias("x"),
         grid_cell("longitude", CELLS_PER_DEGREE).alias("y"), F.datediff("day", F.lit("1970-01-01")).alias("day"))
     return near_repeats.near_repeats(materialise(placed.where("x IS NOT NULL AND y IS NOT NULL")))
@@ -357,7 +360,7 @@ def near_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
 def precinct_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which a precinct's share of all incidents was steady."""
     t = FeedTables(spark, folder)
-    daily = (_current_incidents(t).where(complaints.has_label("addr_pct_cd"))
+    daily = (_current_incidents(t, "addr_pct_cd").where(complaints.has_label("addr_pct_cd"))
              .groupBy(F.col("addr_pct_cd").alias("precinct"), "day").agg(F.count("*").alias("n")))
     return shifts.level_shifts(materialise(daily), "precinct", t.years)
 

@@ -12,6 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from stormlens import schemas
 from stormlens.operators import labels, near_repeats, register, shifts
 from stormlens.plans import queries
 from stormlens.plans.tables import FeedTables
@@ -52,6 +53,19 @@ def test_planted_breaks_are_found_to_the_day(spark):
         assert sum(p.incidents for p in mine) == sum(n for who, _, n in rows if who == name)
 
 
+def test_current_versions_need_no_column_behind_the_last_wanted(spark):
+    columns = schemas.COMPLAINT_FEED_COLUMNS
+    draw = random.Random(8)
+    # Made-up versions with many ties: few values per column, nulls and empty texts among them.
+    rows = [(draw.choice([None, "1", "2", "3"]), *(draw.choice([None, "", "a", "01/02/2010"]) if c in ("rpt_dt", "boro_nm", "addr_pct_cd", "latitude") else "a"
+                                                   for c in columns[1:])) for _ in range(60)]
+    raw = spark.createDataFrame(rows, schemas.COMPLAINT_FEED)
+    few = register.current_versions(raw, "addr_pct_cd")
+    assert few.columns == columns[:columns.index("addr_pct_cd") + 1]
+    assert sorted(few.collect(), key=str) == sorted(register.current_versions(raw).select(few.columns).collect(), key=str)
+    assert "latitude" not in few._jdf.queryExecution().optimizedPlan().child().child().schema().json()
+
+
 def current(spark, folder):
     """Current versions with a start date of 2006-2017."""
     for r in register.current_versions(FeedTables(spark, folder).raw_complaints).collect():
