window_weighted_frequency: cut windows to the years instead of filtering them

Symptom: sharing incidents over their time windows took 787 CPU seconds per GB of input.
Evidence: one stage, which reads complaints and counts them per window, took 52 of about 57 task seconds. Spark had moved the filter on the window's slots below that count, where filter conditions parse the date and time texts again for every use.
Fix: windows outside the years are cut to length zero after the count, so they add and take away the same share; no filter depends on the parsed end any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1179 -> 351 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 86 -> 16 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 5995 -> 1068 s, shuffle 0.33 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 140 -> 21 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 1 GB of input CPU 1128 -> 340 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 85 -> 15 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -38,9 +38,11 @@ def window_weighted_frequency(windows: DataFrame, observations: DataFrame, years
     lo, hi = ((datetime.date(y, 1, 1) - datetime.date(1970, 1, 1)).days * 24 for y in (years[0], years[1] + 1))
     length = F.col("last_slot") - F.col("first_slot") + 1
     share = F.col("n").cast("decimal(15,0)") * (F.lit(1.0) / length).cast(SHARE)
-    inside = (windows.where((F.col("last_slot") >= lo) & (F.col("first_slot") < hi))
-              .select(F.greatest("first_slot", F.lit(lo)).alias("enters"), (F.least("last_slot", F.lit(hi - 1)) + 1).alias("leaves"),
-                      share.alias("share"), F.when(length == 1, F.col("n")).otherwise(0).alias("certain")))
+    # Windows outside the years are cut to nothing, not filtered out: Spark would move a filter below
+    # the count of incidents per window and there parse every incident's times again, many times over.
+    enters, leaves = (F.greatest(F.lit(lo), F.least(F.lit(hi), slot)) for slot in (F.col("first_slot"), F.col("last_slot") + 1))
+    inside = windows.select(enters.alias("enters"), leaves.alias("leaves"), share.alias("share"),
+                            F.when((length == 1) & (enters < leaves), F.col("n")).otherwise(0).alias("certain"))
     changes = inside.select(F.explode(F.array(
         F.struct(F.col("enters").alias("slot"), F.col("share").alias("change"), "certain"),
         F.struct(F.col("leaves").alias("slot"), (-F.col("share")).alias("change"), F.lit(0).cast("long").alias("certain")))).alias("c")).select("c.*")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stormlens import presets, schemas
-from stormlens.operators import poisson, register, time_windows
+from stormlens.operators import complaints, poisson, register, time_windows
 from stormlens.plans import queries
 from stormlens.plans.tables import FeedTables
 
@@ -126,6 +126,33 @@ def test_windows_share_incidents(spark):
         assert found[temp].weight == pytest.approx(weight + always, rel=1e-12)
 
 
+def test_windows_are_cut_at_the_years(spark):
+    new_year, hour = datetime.datetime(2010, 1, 1), datetime.timedelta(hours=1)
+    first = int((new_year - datetime.datetime(1970, 1, 1)) / hour)
+    end = first + 365 * 24
+    # (first slot, last slot, incidents): wholly before or after 2010, at its edges and across them.
+    windows = [(first - 9, first - 1, 5), (first - 1, first - 1, 2), (end, end, 3), (end, end + 9, 4), (first, first, 1),
+               (end - 1, end - 1, 6), (first - 1, first, 8), (end - 1, end + 2, 8), (first - 5000, end + 5000, 7), (-90000, -80000, 1)]
+    slots = [first - 1, first, first + 1, end - 1, end]
+    times = [datetime.datetime(1970, 1, 1) + s * hour for s in slots]
+    observations = spark.createDataFrame([(t.date(), t.hour * 60, k, 0, 0, 0, 40) for k, t in enumerate(times)],
+                                         "slot_date date, slot_minute int, temp int, rain int, snow int, fog int, humidity int")
+    windows_table = spark.createDataFrame(windows, "first_slot int, last_slot int, n long")
+    found = {r.temp: r for r in time_windows.window_weighted_frequency(windows_table, observations, (2010, 2010)).collect()}
+    assert {t: r.certain for t, r in found.items()} == {1: 1, 2: 0, 3: 6}
+    for temp, r in found.items():
+        assert r.weight == pytest.approx(sum(n / (b - a + 1) for a, b, n in windows if a <= slots[temp] <= b), rel=1e-12)
+
+
+def test_no_filter_parses_the_end_of_a_window(spark, sf0001):
+    t = FeedTables(spark, sf0001)
+    windows = time_windows.incident_windows(complaints.drop_malformed_incidents(t.raw_complaints))
+    found = time_windows.window_weighted_frequency(windows, t.observations)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in plan if "Filter" in line]
+    assert any("cmplnt_fr_dt" in f for f in filters) and not any("cmplnt_to_dt" in f for f in filters)
+
+
 def test_window_weights_are_bounded(spark, feeds):
     rows = queries.window_weighted_frequency(spark, feeds[0]).collect()
     assert rows and all(r.certain <= r.weight for r in rows)
